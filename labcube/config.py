@@ -35,6 +35,10 @@ class Config:
     stored_by: str = "amr_analytics"
     # Period type name of the published periods.
     period_type: str = "Monthly"
+    # Metadata inspection defaults: the combo and option whose cells are listed.
+    inspect_combo_id: int = 102161
+    inspect_combo_uid: str = "K0PhCjTYCc1"
+    inspect_option_id: int = 101602
     # Largest metadata lookup, in rows, that jobs broadcast to every task.
     max_broadcast_rows: int = 2_000_000
 

@@ -70,6 +70,17 @@ class CubeSpec:
     combo: str = "target"
     exclude_sample_combo: bool = True
 
+    @property
+    def branch_modes(self) -> list[tuple[int, str | None]]:
+        modes: list[tuple[int, str | None]] = [(TARGET, self.target)]
+        if self.sample:
+            modes.append((SAMPLE, None))
+        if self.result:
+            modes.append((RESULT, self.result))
+        if self.ward:
+            modes.append((WARD, None))
+        return modes
+
     @property
     def roles(self) -> list[int]:
         roles = [TARGET]
@@ -128,36 +139,44 @@ def _branch(role: int, fields: DataFrame, lookup: DataFrame, field_specific: boo
     return f, m
 
 
-def branches(tables: Tables, cfg: Config, spec: CubeSpec) -> tuple[DataFrame, DataFrame]:
-    """The (fields, value map) lookup pair of a spec, before size checks."""
+def branch_lookups(tables: Tables, cfg: Config, branch_modes: list[tuple[int, str | None]]):
+    """The (fields, value map) lookup pair of a list of (role, mapping mode), unchecked."""
     fields = config_fields(tables, cfg)
     options = xw.options_by_code(tables).select(
         F.col("code").alias("key"), F.col("categoryoptionid").alias("mapped_id")
     )
-    parts = [_branch(TARGET, fields["organism"], target_lookup(tables, cfg, spec.target), False, False)]
-    if spec.sample:
-        parts.append(_branch(SAMPLE, fields["sample"], options, False, False))
-    if spec.result == "tags":
-        res = xw.result_option_crosswalk(tables, cfg).select(
-            F.col("dataelementid").alias("map_field"), F.col("result_value").alias("key"),
-            F.col("categoryoptionid").alias("mapped_id"),
-        )
-        parts.append(_branch(RESULT, fields["antibiotic"], res, True, False))
-    elif spec.result == "initial":
-        res = xw.result_option_by_initial(tables, cfg).select(
-            F.col("dataelementid").alias("map_field"), F.col("initial").alias("key"),
-            F.col("categoryoptionid").alias("mapped_id"),
-        )
-        parts.append(_branch(RESULT, fields["antibiotic"], res, True, True))
-    elif spec.result is not None:
-        raise ValueError(f"unknown result mapping {spec.result!r}")
-    if spec.ward:
-        parts.append(_branch(WARD, fields["ward"], options, False, False))
+    parts = []
+    for role, mode in branch_modes:
+        if role == TARGET:
+            parts.append(_branch(TARGET, fields["organism"], target_lookup(tables, cfg, mode), False, False))
+        elif role == SAMPLE:
+            parts.append(_branch(SAMPLE, fields["sample"], options, False, False))
+        elif role == WARD:
+            parts.append(_branch(WARD, fields["ward"], options, False, False))
+        elif role == RESULT and mode == "tags":
+            res = xw.result_option_crosswalk(tables, cfg).select(
+                F.col("dataelementid").alias("map_field"), F.col("result_value").alias("key"),
+                F.col("categoryoptionid").alias("mapped_id"),
+            )
+            parts.append(_branch(RESULT, fields["antibiotic"], res, True, False))
+        elif role == RESULT and mode == "initial":
+            res = xw.result_option_by_initial(tables, cfg).select(
+                F.col("dataelementid").alias("map_field"), F.col("initial").alias("key"),
+                F.col("categoryoptionid").alias("mapped_id"),
+            )
+            parts.append(_branch(RESULT, fields["antibiotic"], res, True, True))
+        else:
+            raise ValueError(f"unknown mapping {role!r}/{mode!r}")
     field_roles = reduce(DataFrame.unionByName, [p[0] for p in parts]).distinct()
     value_map = reduce(DataFrame.unionByName, [p[1] for p in parts]).distinct()
     return field_roles, value_map
 
 
+def branches(tables: Tables, cfg: Config, spec: CubeSpec) -> tuple[DataFrame, DataFrame]:
+    """The (fields, value map) lookup pair of a spec, before size checks."""
+    return branch_lookups(tables, cfg, spec.branch_modes)
+
+
 @dataclass
 class Lookups:
     field_roles: DataFrame
@@ -165,8 +184,12 @@ class Lookups:
 
 
 def build_lookups(tables: Tables, cfg: Config, spec: CubeSpec) -> Lookups:
-    field_roles, value_map = bounded_broadcast_all(list(branches(tables, cfg, spec)), cfg.max_broadcast_rows)
-    return Lookups(field_roles, value_map)
+    return build_branch_lookups(tables, cfg, spec.branch_modes)
+
+
+def build_branch_lookups(tables: Tables, cfg: Config, branch_modes: list[tuple[int, str | None]]) -> Lookups:
+    checked = bounded_broadcast_all(list(branch_lookups(tables, cfg, branch_modes)), cfg.max_broadcast_rows)
+    return Lookups(checked[0], checked[1])
 
 
 @dataclass
