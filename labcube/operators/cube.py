@@ -244,13 +244,14 @@ def weighted_entries(mapped: DataFrame) -> DataFrame:
     )
 
 
-def event_frame(tables: Tables) -> DataFrame:
+def event_frame(tables: Tables, extra: tuple[str, ...] = ()) -> DataFrame:
     """Events with site and month bounds (NULL bounds for a missing date)."""
     return tables.programstageinstance.select(
         "programstageinstanceid",
         F.col("organisationunitid").alias("sourceid"),
         month_start("executiondate").alias("startdate"),
         month_end("executiondate").alias("enddate"),
+        *extra,
     )
 
 
@@ -344,14 +345,20 @@ def attach_periods(counts: DataFrame, periods: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def cube_cells(tables: Tables, cfg: Config, spec: CubeSpec, lookups: CubeLookups | None = None) -> DataFrame:
+def cube_cells(
+    tables: Tables, cfg: Config, spec: CubeSpec, lookups: CubeLookups | None = None,
+    event_cols: tuple[str, ...] = (),
+) -> DataFrame:
     """Weighted per-event combinations resolved to cells.
 
-    Columns: sourceid, startdate, enddate, deid, categoryoptioncomboid, weight.
+    Columns: sourceid, startdate, enddate, deid, categoryoptioncomboid, weight,
+    then the requested event columns (``programstageinstanceid`` or columns of
+    the event table).
     """
     lookups = lookups or build_cube_lookups(tables, cfg, spec)
     entries = weighted_entries(mapped_values(tables, lookups.values))
-    lists = per_event_lists(entries, event_frame(tables), ["role", "mapped_id", "combo", "w"])
+    extra = tuple(c for c in event_cols if c != "programstageinstanceid")
+    lists = per_event_lists(entries, event_frame(tables, extra), ["role", "mapped_id", "combo", "w"])
     product = explode_roles(lists, spec.roles)
     options = _option_order(spec)
     flat = product.select(
@@ -362,9 +369,10 @@ def cube_cells(tables: Tables, cfg: Config, spec: CubeSpec, lookups: CubeLookups
         ),
         *[F.col(f"{o}.mapped_id").alias(o) for o in options],
         reduce(lambda a, b: a * b, [F.col(f"{ROLE_NAMES[r]}.w") for r in spec.roles]).alias("weight"),
+        *event_cols,
     )
     return resolve_cells(flat, F.col("combo"), options, lookups.cells).select(
-        "sourceid", "startdate", "enddate", "deid", "categoryoptioncomboid", "weight"
+        "sourceid", "startdate", "enddate", "deid", "categoryoptioncomboid", "weight", *event_cols
     )
 
 
