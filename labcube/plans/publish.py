@@ -72,12 +72,15 @@ class Published:
     path: str
     period: DataFrame
     datavalue: DataFrame
-    merge: DataFrame
+    merge: DataFrame | None
     summary: DataFrame
 
 
 def _read(spark: SparkSession, attempt: str) -> Published:
-    merge = spark.read.parquet(os.path.join(attempt, "merge"))
+    try:
+        merge = spark.read.parquet(os.path.join(attempt, "merge"))
+    except AnalysisException:
+        merge = None
     return Published(
         attempt,
         spark.read.schema(SCHEMAS["period"]).parquet(os.path.join(attempt, "period")),
@@ -93,8 +96,14 @@ def publish_counts(
     run_dir: str,
     cfg: Config = DEFAULT_CONFIG,
     run_ts: datetime | None = None,
+    keep_merge: bool = True,
 ) -> Published:
-    """Merge report rows (with Monthly-only period ids) into the aggregate table as a new snapshot."""
+    """Merge report rows (with Monthly-only period ids) into the aggregate table as a new snapshot.
+
+    With ``keep_merge`` the per-key merge actions and a summary are stored
+    with the snapshot (for change exports and diffs); without, only the two
+    tables are written.
+    """
     spark = tables.spark
     run_ts = run_timestamp(spark, run_ts)
     folder = RunFolder(spark, run_dir)
@@ -115,11 +124,14 @@ def publish_counts(
     period = spark.read.schema(SCHEMAS["period"]).parquet(os.path.join(attempt, "period"))
     resolved = pub.resolve_staged(staged, period, tables.periodtype, cfg)
     merge = pub.merge_frame(tables.datavalue, resolved, cfg, run_ts)
-    merge.write.parquet(os.path.join(attempt, "merge"))
-    merge = spark.read.parquet(os.path.join(attempt, "merge"))
+    if keep_merge:
+        merge.write.parquet(os.path.join(attempt, "merge"))
+        merge = spark.read.parquet(os.path.join(attempt, "merge"))
     merge.select(*DATAVALUE_COLUMNS).write.parquet(os.path.join(attempt, "datavalue"))
-    summary = pub.merge_summary(merge).select(F.col("action").alias("metric"), "rows").unionByName(
-        spark.createDataFrame([("skipped_without_month", skipped)], "metric STRING, rows BIGINT")
+    skipped_row = spark.createDataFrame([("skipped_without_month", skipped)], "metric STRING, rows BIGINT")
+    summary = (
+        pub.merge_summary(merge).select(F.col("action").alias("metric"), "rows").unionByName(skipped_row)
+        if keep_merge else skipped_row
     )
     summary.coalesce(1).write.json(os.path.join(attempt, "summary"))
     staged.unpersist()
