@@ -376,9 +376,12 @@ def cube_cells(
     )
 
 
-def cell_counts(tables: Tables, cfg: Config, spec: CubeSpec, monthly_periods_only: bool = False) -> DataFrame:
+def cell_counts(
+    tables: Tables, cfg: Config, spec: CubeSpec, monthly_periods_only: bool = False,
+    lookups: CubeLookups | None = None,
+) -> DataFrame:
     """Monthly counts per target, site and cell (the report schema)."""
-    lookups = build_cube_lookups(tables, cfg, spec, monthly_periods_only)
+    lookups = lookups or build_cube_lookups(tables, cfg, spec, monthly_periods_only)
     cells = cube_cells(tables, cfg, spec, lookups)
     counts = cells.groupBy("deid", "sourceid", "startdate", "enddate", "categoryoptioncomboid").agg(
         F.sum("weight").alias("value")

@@ -12,6 +12,7 @@ lookup's lineage, which reads only metadata tables.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -19,11 +20,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Cached lookups of the open ``released_lookups`` blocks, innermost last.
+_scopes: list[list[DataFrame]] = []
+
+
+@contextmanager
+def released_lookups():
+    """Unpersist the lookups cached inside the block when it ends.
+
+    Loops that build fresh lookups per step (per month, per micro-batch) use
+    it so that cached lookups do not pile up in the session.
+    """
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for df in _scopes.pop():
+            df.unpersist()
+
+
 def bounded_broadcast_all(frames: list[DataFrame], max_rows: int) -> list[DataFrame]:
     """Broadcast-hint each frame that has at most ``max_rows`` rows."""
     if not frames:
         return []
     cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in frames]
+    if _scopes:
+        _scopes[-1].extend(cached)
     probes = [df.limit(max_rows + 1).select(F.lit(i).alias("lookup")) for i, df in enumerate(cached)]
     sizes = {r["lookup"]: r["rows"] for r in reduce(DataFrame.unionAll, probes).groupBy("lookup").agg(
         F.count(F.lit(1)).alias("rows")).collect()}

@@ -112,8 +112,14 @@ def option_cell_listing_of(tables: Tables, option_id: int, combo_id: int) -> Dat
     )
 
 
+def metadata_lookup(tables: Tables, table: str, uid: str | None = None) -> DataFrame:
+    """A whole metadata table, or its rows with the given uid (exact match)."""
+    df = tables[table]
+    return df if uid is None else df.filter(F.col("uid") == F.lit(uid))
+
+
 def category_combo_by_uid_of(tables: Tables, uid: str) -> DataFrame:
-    return tables.categorycombo.filter(F.col("uid") == F.lit(uid))
+    return metadata_lookup(tables, "categorycombo", uid)
 
 
 # ---- jobs over a folder of tables

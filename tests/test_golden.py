@@ -11,7 +11,7 @@ import pytest
 import golden
 from labcube.config import DEFAULT_CONFIG
 from labcube.operators.publishing import RepeatedStagedKey
-from labcube.plans import explore, publish, reports
+from labcube.plans import explore, incremental, publish, reports
 
 JAN = (date(2020, 1, 1), date(2020, 1, 31), 900)
 FEB = (date(2020, 2, 1), date(2020, 2, 29), None)
@@ -170,3 +170,30 @@ def test_publish_all_keeps_targets_apart(spark, t):
     assert got[(11, 901, 70, 624, 20)][0] == "1"
     assert got[(11, 900, 70, 621, 20)][0] == "2"
     assert datetime(2024, 1, 1) == got[(11, 900, 70, 621, 20)][2]
+
+
+def test_backfill_equals_one_publish_run(spark, t):
+    once = publish.publish_report(t, "organism_sample_result_ward_counts", _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
+    monthly = incremental.backfill(t, _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
+    assert rows_by_key(monthly.datavalue) == rows_by_key(once.datavalue)
+    assert sorted(monthly.period.collect()) == sorted(once.period.collect())
+
+
+def test_backfill_resumes_after_a_stop(spark, t):
+    run_dir = _run_dir()
+    first = incremental.backfill(t, run_dir, DEFAULT_CONFIG, golden.RUN_TS)
+    again = incremental.backfill(t, run_dir, DEFAULT_CONFIG, golden.RUN_TS)
+    assert first.path == again.path
+
+
+def test_incremental_recount_matches_full_report_on_touched_months(spark, t):
+    since = datetime(2020, 1, 1)
+    got = cells(incremental.recount(t, since))
+    assert got == cells(reports.report(t, "organism_sample_result_ward_counts"))
+    assert incremental.recount(t, datetime(2030, 1, 1)).count() == 0
+
+
+def test_incremental_publish_records_cutoff(spark, t):
+    state = _run_dir()
+    incremental.incremental_publish(t, state, DEFAULT_CONFIG, golden.RUN_TS, since=datetime(2020, 1, 1))
+    assert incremental._last_cutoff(spark, state) == golden.RUN_TS.replace(tzinfo=None)
