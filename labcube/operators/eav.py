@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labcube.config import Config
+from labcube.config import DEFAULT_CONFIG, Config
 from labcube.functions.codes import non_blank
 from labcube.functions.dates import month_end, month_label, month_start
+from labcube.operators.sizing import bounded_broadcast
 from labcube.sources.tables import Tables
 
 VALUE_KEY = ["programstageinstanceid", "dataelementid", "value"]
@@ -39,15 +40,17 @@ def fields_by_group(tables: Tables, group_uid: str) -> DataFrame:
     return members.join(tables.dataelement.select("dataelementid"), "dataelementid", "left_semi")
 
 
-def existing_event_values(tables: Tables, fields: DataFrame | None = None) -> DataFrame:
+def existing_event_values(
+    tables: Tables, fields: DataFrame | None = None, max_broadcast_rows: int = DEFAULT_CONFIG.max_broadcast_rows
+) -> DataFrame:
     """Non-blank value rows of existing events, optionally of the given fields only.
 
     Rows are not deduplicated here.  ``fields`` is a small DataFrame of
-    ``dataelementid`` and is broadcast.
+    ``dataelementid``, broadcast after a size check.
     """
     tedv = tables.trackedentitydatavalue.select(*VALUE_KEY).filter(non_blank(F.col("value")))
     if fields is not None:
-        tedv = tedv.join(F.broadcast(fields.select("dataelementid")), "dataelementid", "left_semi")
+        tedv = tedv.join(bounded_broadcast(fields.select("dataelementid"), max_broadcast_rows), "dataelementid", "left_semi")
     events = tables.programstageinstance.select("programstageinstanceid")
     return tedv.join(events, "programstageinstanceid", "left_semi")
 

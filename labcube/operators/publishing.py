@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labcube.config import Config
+from labcube.operators.sizing import bounded_broadcast
 from labcube.sources.schemas import DATAVALUE_COLUMNS, DATAVALUE_KEY, PERIOD_COLUMNS
 
 AUDIT = ["value", "storedby", "created", "lastupdated", "comment", "followup", "deleted"]
@@ -83,7 +84,7 @@ def extend_periods(period: DataFrame, periodtype: DataFrame, missing: DataFrame,
 
 def monthly_periods(period: DataFrame, periodtype: DataFrame, cfg: Config) -> DataFrame:
     types = periodtype.filter(F.col("name") == F.lit(cfg.period_type)).select("periodtypeid")
-    return period.join(F.broadcast(types), "periodtypeid", "left_semi").select("startdate", "enddate", "periodid")
+    return period.join(bounded_broadcast(types, cfg.max_broadcast_rows), "periodtypeid", "left_semi").select("startdate", "enddate", "periodid")
 
 
 def resolve_staged(staged: DataFrame, period: DataFrame, periodtype: DataFrame, cfg: Config) -> DataFrame:

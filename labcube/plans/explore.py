@@ -35,7 +35,7 @@ def pair_counts(tables: Tables, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     )
     rows = (
         tables.trackedentitydatavalue.select("programstageinstanceid", "dataelementid", "value")
-        .join(F.broadcast(roles), "dataelementid")
+        .join(bounded_broadcast(roles, cfg.max_broadcast_rows), "dataelementid")
         .filter((F.col("side") == "o") | non_blank(F.col("value")))
         .select("programstageinstanceid", "side", "value")
         .distinct()

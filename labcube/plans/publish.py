@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from labcube.config import DEFAULT_CONFIG, Config
 from labcube.functions.codes import is_suffixed_target
 from labcube.operators import publishing as pub
+from labcube.operators.sizing import bounded_broadcast
 from labcube.plans.reports import REPORT_SPECS, report
 from labcube.session import run_timestamp, work_dir
 from labcube.sources.schemas import DATAVALUE_COLUMNS, SCHEMAS
@@ -269,7 +270,7 @@ def stale_values(tables: Tables, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     )
     aw = tables.dataelement.filter(is_suffixed_target(F.col("code"), cfg.target_suffix)).select("dataelementid")
     dv = tables.datavalue.filter(F.col("storedby") == F.lit(cfg.stored_by)).join(
-        F.broadcast(aw), "dataelementid", "left_semi"
+        bounded_broadcast(aw, cfg.max_broadcast_rows), "dataelementid", "left_semi"
     )
     return dv.join(staged_keys, pub.DATAVALUE_KEY, "left_anti").select(*DATAVALUE_COLUMNS)
 
@@ -288,7 +289,7 @@ def reconcile(tables: Tables, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
         F.col("value").alias("report_value"), F.lit(True).alias("_fresh"),
     )
     aw = tables.dataelement.filter(is_suffixed_target(F.col("code"), cfg.target_suffix)).select("dataelementid")
-    stored = tables.datavalue.join(F.broadcast(aw), "dataelementid", "left_semi").select(
+    stored = tables.datavalue.join(bounded_broadcast(aw, cfg.max_broadcast_rows), "dataelementid", "left_semi").select(
         *pub.DATAVALUE_KEY, F.col("value").alias("stored_value"), F.lit(True).alias("_stored")
     )
     j = fresh.join(stored, pub.DATAVALUE_KEY, "full")

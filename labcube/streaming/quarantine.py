@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcube.config import DEFAULT_CONFIG, Config
+from labcube.operators.sizing import bounded_broadcast
 from labcube.session import work_dir
 from labcube.sources.ingest import VALUE_ISSUE_SCHEMA
 from labcube.sources.schemas import SCHEMAS
@@ -31,7 +32,7 @@ def flag_stream(values: DataFrame, tables: Tables) -> DataFrame:
     distinct = values.dropDuplicates(VALUE_COLS)
     events = tables.programstageinstance.select("programstageinstanceid").distinct().withColumn("_event", F.lit(True))
     fields = tables.dataelement.select("dataelementid").distinct().withColumn("_field", F.lit(True))
-    j = distinct.join(events, "programstageinstanceid", "left").join(F.broadcast(fields), "dataelementid", "left")
+    j = distinct.join(events, "programstageinstanceid", "left").join(bounded_broadcast(fields, DEFAULT_CONFIG.max_broadcast_rows), "dataelementid", "left")
     issue = (
         F.when(F.col("_event").isNull(), "orphan_event")
         .when(F.col("_field").isNull(), "unknown_element")
