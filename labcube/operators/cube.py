@@ -70,6 +70,11 @@ class CubeSpec:
     combo: str = "target"
     exclude_sample_combo: bool = True
 
+    @property
+    def values_bounded(self) -> bool:
+        """Every mapped value equals a lookup key (false for results mapped by first letter)."""
+        return self.result != "initial"
+
     @property
     def branch_modes(self) -> list[tuple[int, str | None]]:
         modes: list[tuple[int, str | None]] = [(TARGET, self.target)]
@@ -266,6 +271,29 @@ def per_event_lists(entries: DataFrame, events: DataFrame, entry_cols: list[str]
     return lists.join(events, "programstageinstanceid")
 
 
+def per_event_sets(mapped: DataFrame, events: DataFrame) -> DataFrame:
+    """Each event's distinct mapped rows as one set, joined to the events.
+
+    One shuffle: the set is built by a partial aggregate in every map task,
+    so exact copies (however many) collapse before they move.  Used when every
+    mapped value equals a lookup key, which bounds an event's set by the
+    metadata size.  Each entry has weight 1; an event's repeated mapped ids
+    (from different fields or values) stay separate entries.
+    """
+    sets = mapped.groupBy("programstageinstanceid").agg(
+        F.collect_set(F.struct("role", "dataelementid", "value", "mapped_id", "combo")).alias("_set")
+    )
+    lists = sets.select(
+        "programstageinstanceid",
+        F.transform(
+            "_set",
+            lambda e: F.struct(e["role"].alias("role"), e["mapped_id"].alias("mapped_id"), e["combo"].alias("combo"),
+                               F.lit(1).cast("bigint").alias("w")),
+        ).alias("entries"),
+    )
+    return lists.join(events, "programstageinstanceid")
+
+
 def _has_role(role: int):
     return lambda e: e["role"] == F.lit(role)
 
@@ -356,9 +384,13 @@ def cube_cells(
     the event table).
     """
     lookups = lookups or build_cube_lookups(tables, cfg, spec)
-    entries = weighted_entries(mapped_values(tables, lookups.values))
     extra = tuple(c for c in event_cols if c != "programstageinstanceid")
-    lists = per_event_lists(entries, event_frame(tables, extra), ["role", "mapped_id", "combo", "w"])
+    events = event_frame(tables, extra)
+    if spec.values_bounded:
+        lists = per_event_sets(map_values(tables.trackedentitydatavalue, lookups.values), events)
+    else:
+        entries = weighted_entries(mapped_values(tables, lookups.values))
+        lists = per_event_lists(entries, events, ["role", "mapped_id", "combo", "w"])
     product = explode_roles(lists, spec.roles)
     options = _option_order(spec)
     flat = product.select(
