@@ -11,7 +11,7 @@ import pytest
 import golden
 from labcube.config import DEFAULT_CONFIG
 from labcube.operators.publishing import RepeatedStagedKey
-from labcube.plans import explore, incremental, publish, reports
+from labcube.plans import analytics, explore, incremental, publish, reports
 
 JAN = (date(2020, 1, 1), date(2020, 1, 31), 900)
 FEB = (date(2020, 2, 1), date(2020, 2, 29), None)
@@ -197,3 +197,15 @@ def test_incremental_publish_records_cutoff(spark, t):
     state = _run_dir()
     incremental.incremental_publish(t, state, DEFAULT_CONFIG, golden.RUN_TS, since=datetime(2020, 1, 1))
     assert incremental._last_cutoff(spark, state) == golden.RUN_TS.replace(tzinfo=None)
+
+
+def test_resistance_share_by_cell(spark, t):
+    got = sorted(
+        (r.deid, r.startdate, r.antibiotic, tuple(r.other_optionids), r.tested, r.resistant, r.share)
+        for r in analytics.resistance_by_cell(t).collect()
+    )
+    assert got == [
+        (11, date(2020, 1, 1), "AMP", (21, 31), 2, 2, 1.0),
+        (11, date(2020, 1, 1), "CIP", (21, 31), 1, 1, 1.0),
+        (11, date(2020, 2, 1), "AMP", (22, 31), 1, 0, 0.0),
+    ]
