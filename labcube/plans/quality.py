@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from labcube.config import DEFAULT_CONFIG, Config
-from labcube.functions.codes import non_blank
 from labcube.functions.dates import month_start
 from labcube.operators import crosswalks as xw
 from labcube.operators import eav
