@@ -74,20 +74,20 @@ class Published:
     period: DataFrame
     datavalue: DataFrame
     merge: DataFrame | None
-    summary: DataFrame
+    summary: DataFrame | None
 
 
-def _read(spark: SparkSession, attempt: str) -> Published:
-    try:
+def _read(spark: SparkSession, attempt: str, keep_merge: bool = True) -> Published:
+    merge = summary = None
+    if keep_merge:
         merge = spark.read.parquet(os.path.join(attempt, "merge"))
-    except AnalysisException:
-        merge = None
+        summary = spark.read.json(os.path.join(attempt, "summary"), schema="metric STRING, rows BIGINT")
     return Published(
         attempt,
         spark.read.schema(SCHEMAS["period"]).parquet(os.path.join(attempt, "period")),
         spark.read.schema(SCHEMAS["datavalue"]).parquet(os.path.join(attempt, "datavalue")),
         merge,
-        spark.read.json(os.path.join(attempt, "summary"), schema="metric STRING, rows BIGINT"),
+        summary,
     )
 
 
@@ -101,16 +101,17 @@ def publish_counts(
 ) -> Published:
     """Merge report rows (with Monthly-only period ids) into the aggregate table as a new snapshot.
 
-    With ``keep_merge`` the per-key merge actions and a summary are stored
-    with the snapshot (for change exports and diffs); without, only the two
-    tables are written.
+    With ``keep_merge`` the per-key merge actions and a summary (including
+    the number of rows skipped for having no month) are stored with the
+    snapshot, for change exports and diffs; without, only the two tables are
+    written and the skipped rows are only logged.
     """
     spark = tables.spark
     run_ts = run_timestamp(spark, run_ts)
     folder = RunFolder(spark, run_dir)
     done = folder.committed()
     if done:
-        return _read(spark, done)
+        return _read(spark, done, keep_merge)
 
     staged = pub.stage_data_values(counts, cfg, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     skipped = staged.filter(F.col("startdate").isNull()).count()
@@ -129,15 +130,13 @@ def publish_counts(
         merge.write.parquet(os.path.join(attempt, "merge"))
         merge = spark.read.parquet(os.path.join(attempt, "merge"))
     merge.select(*DATAVALUE_COLUMNS).write.parquet(os.path.join(attempt, "datavalue"))
-    skipped_row = spark.createDataFrame([("skipped_without_month", skipped)], "metric STRING, rows BIGINT")
-    summary = (
-        pub.merge_summary(merge).select(F.col("action").alias("metric"), "rows").unionByName(skipped_row)
-        if keep_merge else skipped_row
-    )
-    summary.coalesce(1).write.json(os.path.join(attempt, "summary"))
+    if keep_merge:
+        skipped_row = spark.createDataFrame([("skipped_without_month", skipped)], "metric STRING, rows BIGINT")
+        summary = pub.merge_summary(merge).select(F.col("action").alias("metric"), "rows").unionByName(skipped_row)
+        summary.coalesce(1).write.json(os.path.join(attempt, "summary"))
     staged.unpersist()
     folder.commit(attempt)
-    return _read(spark, attempt)
+    return _read(spark, attempt, keep_merge)
 
 
 def publish_report(
