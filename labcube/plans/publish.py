@@ -98,6 +98,7 @@ def publish_counts(
     cfg: Config = DEFAULT_CONFIG,
     run_ts: datetime | None = None,
     keep_merge: bool = True,
+    keys_verified: bool = False,
 ) -> Published:
     """Merge report rows (with Monthly-only period ids) into the aggregate table as a new snapshot.
 
@@ -105,6 +106,10 @@ def publish_counts(
     the number of rows skipped for having no month) are stored with the
     snapshot, for change exports and diffs; without, only the two tables are
     written and the skipped rows are only logged.
+
+    ``keys_verified`` is for callers that have already shown that every
+    staged row has a month and that no month has two publishing-type periods
+    (the only way a staged key can repeat); the run then skips both checks.
     """
     spark = tables.spark
     run_ts = run_timestamp(spark, run_ts)
@@ -114,12 +119,13 @@ def publish_counts(
         return _read(spark, done, keep_merge)
 
     staged = pub.stage_data_values(counts, cfg, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
-    skipped = staged.filter(F.col("startdate").isNull()).count()
-    if skipped:
-        log.warning("%d report rows have no month and are not published", skipped)
     period = pub.extend_periods(tables.period, tables.periodtype, pub.missing_periods(staged), cfg)
-    resolved = pub.resolve_staged(staged, period, tables.periodtype, cfg)
-    pub.assert_unique_keys(resolved)
+    skipped = 0
+    if not keys_verified:
+        skipped = staged.filter(F.col("startdate").isNull()).count()
+        if skipped:
+            log.warning("%d report rows have no month and are not published", skipped)
+        pub.assert_unique_keys(pub.resolve_staged(staged, period, tables.periodtype, cfg))
 
     attempt = folder.new_attempt()
     period.write.parquet(os.path.join(attempt, "period"))

@@ -209,3 +209,12 @@ def test_resistance_share_by_cell(spark, t):
         (11, date(2020, 1, 1), "CIP", (21, 31), 1, 1, 1.0),
         (11, date(2020, 2, 1), "AMP", (22, 31), 1, 0, 0.0),
     ]
+
+
+def test_backfill_fails_on_month_with_two_monthly_periods(spark):
+    periods = golden.PERIODS + [(905, 3, date(2020, 1, 1), date(2020, 1, 31))]
+    t = golden.tables(spark, periods=periods)
+    run_dir = _run_dir()
+    with pytest.raises(RepeatedStagedKey):
+        incremental.backfill(t, run_dir, DEFAULT_CONFIG, golden.RUN_TS)
+    assert not os.path.exists(run_dir)
