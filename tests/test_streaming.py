@@ -7,8 +7,10 @@ import tempfile
 
 from conftest import multiset
 from labcube.plans.reports import RESULT_WARD, SAMPLE_WARD, report
+from labcube.sources.ingest import value_issues
 from labcube.sources.tables import load_tables
 from labcube.streaming.cube import CubeState, maintain_cube
+from labcube.streaming.quarantine import validate_stream, validated_rows
 from labcube.streaming.sources import table_stream
 
 
@@ -63,3 +65,24 @@ def test_copies_spread_over_batches_count_once(spark, sf001):
     cube = CubeState(spark, os.path.join(state_dir, "state")).latest_cube()
     want = report(tables, "organism_sample_ward_counts")
     assert multiset(cube.collect()) == multiset(want.collect())
+
+
+def test_quarantine_stream_equals_batch_load(spark, sf001):
+    root = tempfile.mkdtemp(prefix="labcube-stream-")
+    tables = load_tables(spark, sf001)
+    src = os.path.join(root, "src")
+    values = os.path.join(src, "trackedentitydatavalue.parquet")
+    _split(tables.trackedentitydatavalue, values, 3)
+    state_dir = os.path.join(root, "state")
+
+    def run():
+        stream = table_stream(spark, src, "trackedentitydatavalue", 1)
+        validate_stream(spark, stream, tables, state_dir).awaitTermination()
+
+    run()
+    # The same rows arrive again after a restart; they are copies and are dropped.
+    tables.trackedentitydatavalue.repartition(2).write.mode("append").parquet(values)
+    run()
+    got = validated_rows(spark, state_dir)
+    want = value_issues(tables.trackedentitydatavalue, tables.programstageinstance, tables.dataelement)
+    assert multiset(got.collect()) == multiset(want.collect())
