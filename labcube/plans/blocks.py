@@ -1,6 +1,6 @@
 """The count reports' building blocks, each runnable on its own.
 
-These expose the intermediate results of the cube so that a reviewer of a
+These expose the intermediate results of the cube so that someone checking a
 count can follow it: which values were selected, what each one mapped to, the
 per-event combinations and the cells they land in, and the metadata
 crosswalks behind the mappings.
