@@ -100,16 +100,21 @@ def forest(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[
             free = np.delete(free, places)
 
 
-def in_blocks(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Deals each group's members to blocks and lets every two blocks meet: adds ``i, j`` and ``own``, the member's block.
+def with_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Adds ``n_blocks``, the number of blocks that each member's group is dealt to; one for up to ``BLOCK`` members.
 
-    A group of up to ``BLOCK`` members stays in one piece.
+    The groups' sizes are counted before anything is shuffled, so a large group doesn't meet in one task.
     """
-    sized = members.withColumn("n_blocks", F.ceil(F.count(F.lit(1)).over(Window.partitionBy(group)) / BLOCK))
+    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_blocks"))
+    return members.join(sizes, group)
+
+
+def in_blocks(members: DataFrame, node: str) -> DataFrame:
+    """Lets every two blocks of a group meet: adds ``i, j`` and ``own``, the member's block."""
     own = F.pmod(F.xxhash64(node), F.col("n_blocks"))
     all_blocks = F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)
     return (
-        sized.withColumn("own", own).withColumn("other", F.explode(all_blocks))
+        members.withColumn("own", own).withColumn("other", F.explode(all_blocks))
         .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("other", "n_blocks")
     )
 
@@ -217,14 +222,14 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     met = (signed.select("node", F.explode("bands").alias("band"))
            .withColumn("low", F.min("node").over(band)).withColumn("high", F.max("node").over(band))
            .where("low != high").select("band", "node").distinct())
-    met = in_blocks(met, "band", "node").join(signed.select("node", "signature").dropDuplicates(["node"]), "node")
+    met = in_blocks(with_blocks(saved(met, "band-members"), "band"), "node").join(signed.select("node", "signature").dropDuplicates(["node"]), "node")
     groups = components(met.groupBy("band", "i", "j").applyInArrow(_compare, "a binary, b binary"))
 
-    members = saved(groups.join(texts, "node"), "group-members")
+    members = with_blocks(saved(groups.join(texts, "node"), "group-members"), "root")
     # The first copy alone brings the text along.
     sets = (rows.join(members, (rows["node"] == members["node"]) & rows["id"].eqNullSafe(members["first"]))
-            .select(members["node"], "root", "copies", shingles(F.col("text")).alias("shingles")).dropDuplicates(["node"]))
-    checked = saved(in_blocks(sets, "root", "node").groupBy("root", "i", "j").applyInArrow(_verify, "a binary, b binary, n long"), "checked-links")
+            .select(members["node"], "root", "copies", "n_blocks", shingles(F.col("text")).alias("shingles")).dropDuplicates(["node"]))
+    checked = saved(in_blocks(sets, "node").groupBy("root", "i", "j").applyInArrow(_verify, "a binary, b binary, n long"), "checked-links")
     classes = components(checked).withColumnRenamed("root", "class")
     degrees = checked.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     firsts = texts.join(classes, "node", "left").join(degrees, "node", "left").withColumn("class", F.coalesce("class", "node"))
