@@ -155,12 +155,15 @@ def parse(html: str) -> Page:
 
 
 def features(page: Page, hide_marks: bool = False) -> list[list[str]]:
-    """What the potentials look at, for each node."""
-    out = []
-    for tag, names, letters, linked in zip(page.tag, page.names, page.letters, page.linked):
+    """What the potentials look at, for each node; parts of a side block share what tells that it is one."""
+    out: list[list[str]] = []
+    around: list[set[str]] = []
+    for parent, tag, names, letters, linked in zip(page.parent, page.tag, page.names, page.letters, page.linked):
         if hide_marks and tag in MARKED:
             tag = "div"
-        seen = [f"<{tag}>", *names]
+        side = (around[parent] if parent >= 0 else set()) | (SIDE_NAMES & set(names)) | ({f"<{tag}>"} if tag in SIDE_TAGS else set())
+        around.append(side)
+        seen = [*{f"<{tag}>", *names} | side]
         if letters:
             seen += [f"length {min(letters.bit_length() // 2, 5)}", f"links {min(4, 4 * linked // letters)}"]
         out.append(seen)
@@ -199,12 +202,15 @@ class Model:
                     nodes[content] += 1
             for parent, content in zip(page.parent[1:], truth[1:]):
                 pairs[int(truth[parent]), int(content)] += 1
-        # Telling names count as seen in a share of all nodes, so that they tell also where no marked page has them.
+        # Telling names count as seen in half of the nodes, so that they tell also where no marked page has them.
         tags = lambda names: {f"<{t}>" for t in names}
-        seen[True].update({f: nodes[True] // 20 for f in MAIN_NAMES | tags(MARKED)})
-        seen[False].update({f: nodes[False] // 20 for f in SIDE_NAMES | tags(SIDE_TAGS)})
+        seen[True].update({f: nodes[True] // 2 for f in MAIN_NAMES | tags(MARKED)})
+        seen[False].update({f: nodes[False] // 2 for f in SIDE_NAMES | tags(SIDE_TAGS)})
         odds = lambda f: np.log((seen[True][f] + 0.5) / (nodes[True] + 1)) - np.log((seen[False][f] + 0.5) / (nodes[False] + 1))
-        return cls({f: float(odds(f)) for f in {*seen[True], *seen[False]}}, np.log(pairs / pairs.sum(1, keepdims=True)), np.log([0.95, 0.05]))
+        # A tag or a length that is always content in the sample says less than a name does.
+        bound = lambda f: 6.0 if f.isalpha() or f[1:-1] in MARKED | SIDE_TAGS else 2.0
+        weights = {f: float(np.clip(odds(f), -bound(f), bound(f))) for f in {*seen[True], *seen[False]}}
+        return cls(weights, np.log(pairs / pairs.sum(1, keepdims=True)), np.log([0.95, 0.05]))
 
     def marginals(self, pages: list[Page]) -> list[np.ndarray]:
         """P(content) for every node, by one pass up and one pass down all the trees at once."""

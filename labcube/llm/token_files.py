@@ -51,7 +51,7 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str =
     found = saved(blocks.repartition("file", "block").mapInArrow(scan, ENDS), "separators")
 
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sums = found.select("file", "block", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last"), (F.col("first_token") + F.col("n_tokens")).alias("stop"))
+    sums = found.select("file", "block", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"), (F.col("first_token") + F.col("n_tokens")).alias("stop"))
     starts = sums.select(
         "file", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"),
         (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("start"))
