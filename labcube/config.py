@@ -31,8 +31,8 @@ class Config:
     sample_combo_id: int = 102161
     # Attribute option combo of every published value.
     attribute_option_combo_id: int = 20
-    # storedby tag of rows the publishing jobs write.
-    stored_by: str = "amr_analytics"
+    # storedby tag of rows the publishing jobs write; by default the most common one in the aggregate table.
+    stored_by: str | None = None
     # Period type name of the published periods.
     period_type: str = "Monthly"
     # Metadata inspection defaults: the combo and option whose cells are listed.

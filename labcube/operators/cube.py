@@ -209,7 +209,7 @@ class CubeLookups:
 def build_cube_lookups(tables: Tables, cfg: Config, spec: CubeSpec, monthly_periods_only: bool = False) -> CubeLookups:
     field_roles, value_map = branches(tables, cfg, spec)
     checked = bounded_broadcast_all(
-        [field_roles, value_map, cell_bridge_for(tables, cfg, spec), periods_for(tables, cfg, monthly_periods_only)],
+        [field_roles, value_map, cell_keys(cell_bridge_for(tables, cfg, spec), _option_order(spec)), periods_for(tables, cfg, monthly_periods_only)],
         cfg.max_broadcast_rows,
     )
     return CubeLookups(Lookups(checked[0], checked[1]), checked[2], checked[3])
@@ -308,24 +308,22 @@ def explode_roles(df: DataFrame, roles: list[int]) -> DataFrame:
 # ---------------------------------------------------------------- cells
 
 
-def resolve_cells(
-    df: DataFrame, combo_col, option_cols: list[str], bridge: DataFrame
-) -> DataFrame:
-    """Add ``categoryoptioncomboid`` for every cell of the combo containing all options.
+def cell_keys(bridge: DataFrame, option_cols: list[str]) -> DataFrame:
+    """The cells of each combo by every choice of their options for the given roles.
 
-    Joins on (combo, first option) and tests the other options by containment
-    in the cell's option list; callers put the most selective option first.
+    A cell may hold more options than there are roles, and one option may fill two roles,
+    so one equal join on the combo and all options finds every cell that contains them.
     """
-    b = bridge.select(
-        F.col("categorycomboid").alias("_combo"),
-        F.col("categoryoptionid").alias("_opt"),
-        "categoryoptioncomboid",
-        F.col("categoryoptionids").alias("_opts"),
-    )
-    joined = df.join(b, (combo_col == b["_combo"]) & (F.col(option_cols[0]) == b["_opt"]))
-    for col in option_cols[1:]:
-        joined = joined.filter(F.array_contains("_opts", F.col(col)))
-    return joined.drop("_combo", "_opt", "_opts")
+    keys = bridge.select("categorycomboid", "categoryoptioncomboid", F.array_distinct("categoryoptionids").alias("_opts")).distinct()
+    for col in option_cols:
+        keys = keys.withColumn(f"_key_{col}", F.explode("_opts"))
+    return keys.drop("_opts").distinct()
+
+
+def resolve_cells(df: DataFrame, combo: str, option_cols: list[str], keys: DataFrame) -> DataFrame:
+    """Add ``categoryoptioncomboid`` for every cell of the combo containing all options."""
+    same = [df[combo] == keys["categorycomboid"], *(df[c] == k for c, k in zip(option_cols, [keys[k] for k in keys.columns if k.startswith("_key_")]))]
+    return df.join(keys, reduce(lambda a, b: a & b, same)).select(*[df[c] for c in df.columns], keys["categoryoptioncomboid"])
 
 
 def cell_bridge_for(tables: Tables, cfg: Config, spec: CubeSpec) -> DataFrame:
@@ -335,7 +333,7 @@ def cell_bridge_for(tables: Tables, cfg: Config, spec: CubeSpec) -> DataFrame:
 
 
 def cell_lookup(tables: Tables, cfg: Config, spec: CubeSpec) -> DataFrame:
-    return bounded_broadcast(cell_bridge_for(tables, cfg, spec), cfg.max_broadcast_rows)
+    return bounded_broadcast(cell_keys(cell_bridge_for(tables, cfg, spec), _option_order(spec)), cfg.max_broadcast_rows)
 
 
 def _option_order(spec: CubeSpec) -> list[str]:
@@ -403,7 +401,10 @@ def cube_cells(
         reduce(lambda a, b: a * b, [F.col(f"{ROLE_NAMES[r]}.w") for r in spec.roles]).alias("weight"),
         *event_cols,
     )
-    return resolve_cells(flat, F.col("combo"), options, lookups.cells).select(
+    if not event_cols:
+        # Summed before cells are found: what is left is bounded by sites, months and metadata, not by events.
+        flat = flat.groupBy("sourceid", "startdate", "enddate", "deid", "combo", *options).agg(F.sum("weight").alias("weight"))
+    return resolve_cells(flat, "combo", options, lookups.cells).select(
         "sourceid", "startdate", "enddate", "deid", "categoryoptioncomboid", "weight", *event_cols
     )
 
@@ -458,4 +459,5 @@ def event_combination_cells(tables: Tables, cfg: Config, spec: CubeSpec) -> Data
     combos = event_combinations(tables, cfg, spec)
     names = {"result": "result_optionid", "sample": "sample_optionid", "ward": "ward_optionid"}
     options = [names[o] for o in _option_order(spec)]
-    return resolve_cells(combos, F.col("categorycomboid"), options, cell_lookup(tables, cfg, spec))
+    found = resolve_cells(combos.withColumnRenamed("categorycomboid", "_combo"), "_combo", options, cell_lookup(tables, cfg, spec))
+    return found.withColumnRenamed("_combo", "categorycomboid")

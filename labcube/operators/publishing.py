@@ -30,6 +30,17 @@ class RepeatedStagedKey(ValueError):
     """A staged key occurs more than once, so the merge would be ambiguous."""
 
 
+def with_publishing_tag(cfg: Config, datavalue: DataFrame) -> Config:
+    """The configuration with its storedby tag filled in from the aggregate table where it has none."""
+    if cfg.stored_by:
+        return cfg
+    found = (datavalue.filter(F.col("storedby").isNotNull()).groupBy("storedby").agg(F.count(F.lit(1)).alias("n"))
+             .orderBy(F.desc("n"), "storedby").limit(1).collect())
+    if not found:
+        raise ValueError("no storedby tag is configured and the aggregate table has none to take over")
+    return cfg.with_(stored_by=found[0]["storedby"])
+
+
 def stage_data_values(counts: DataFrame, cfg: Config, run_ts: datetime) -> DataFrame:
     """Report rows shaped for the aggregate table, with their month bounds kept."""
     ts = F.lit(run_ts).cast("timestamp")
@@ -154,6 +165,13 @@ def upsert_data_values(existing: DataFrame, staged: DataFrame, cfg: Config, run_
     return merge_frame(existing, staged, cfg, run_ts).select(*DATAVALUE_COLUMNS)
 
 
+def kept_rows(existing: DataFrame) -> DataFrame:
+    """Stored rows that no staged row touches, in the columns of ``merge_frame``."""
+    return existing.select(
+        *DATAVALUE_KEY, *AUDIT, F.col("value").alias("old_value"), F.lit("keep").alias("action"),
+        F.lit(False).alias("value_changed"), F.lit(False).alias("row_changed"))
+
+
 MERGE_ACTIONS = ["insert", "update", "update_changed", "keep"]
 
 

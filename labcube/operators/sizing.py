@@ -2,8 +2,8 @@
 
 Metadata lookups are joined to the largest fact tables.  Broadcasting them
 avoids shuffling the facts, but only a lookup whose size has been checked may
-be broadcast.  ``bounded_broadcast`` caches the lookups, counts at most
-``max_rows + 1`` rows of each in one Spark job, and hints a broadcast only for
+be broadcast.  ``bounded_broadcast`` caches the lookups, counts
+their rows in one Spark job, and hints a broadcast only for
 those that fit; a larger lookup is returned unhinted, so the planner falls
 back to a shuffled join (and AQE may still convert it at run time from
 measured sizes).  Cached blocks lost with an executor are recomputed from the
@@ -46,12 +46,17 @@ def bounded_broadcast_all(frames: list[DataFrame], max_rows: int) -> list[DataFr
     cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in frames]
     if _scopes:
         _scopes[-1].extend(cached)
-    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("lookup")) for i, df in enumerate(cached)]
+    probes = [df.select(F.lit(i).alias("lookup")) for i, df in enumerate(cached)]
     sizes = {r["lookup"]: r["rows"] for r in reduce(DataFrame.unionAll, probes).groupBy("lookup").agg(
         F.count(F.lit(1)).alias("rows")).collect()}
     return [F.broadcast(df) if sizes.get(i, 0) <= max_rows else df for i, df in enumerate(cached)]
 
 
+def counted_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Like ``bounded_broadcast``, for frames that grow with the data: counts without caching."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast-hinted ``df`` if it has at most ``max_rows`` rows, else ``df``."""
     return bounded_broadcast_all([df], max_rows)[0]

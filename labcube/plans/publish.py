@@ -1,28 +1,27 @@
 """Publishing jobs: run a report and merge it into the aggregate table.
 
-A publish run writes a new, immutable snapshot instead of changing tables in
-place.  Each run has a run folder, keyed by job, input location and run time.
-Every attempt writes into its own ``attempt-<id>`` folder: the new ``period``
-table first, then the merge and ``datavalue``; a ``_committed`` marker (a
-one-line text table written by Spark, so it appears atomically with its
-``_SUCCESS`` file) names the complete attempt last.  A run that stops before
-its commit leaves an attempt nobody reads; rerunning with the same run time
-writes a fresh attempt, and once one is committed a rerun returns it
-unchanged.  Nothing is deleted.
-
-Rows without a month are counted, logged and recorded in the run summary, but
+A publish run writes a new snapshot instead of changing tables in place, and of
+the aggregate table only the periods for which it has rows; the others are
+taken from the table it started from.  Each run has a run folder, keyed by
+job, input files and run time.  Every attempt writes into its own
+``attempt-<id>`` folder, and a marker that names it is written last.  A run that
+stops before or while it writes its marker leaves an attempt nobody reads;
+rerunning with the same run time writes a fresh attempt, and once one is
+committed a rerun returns it unchanged.  Nothing is deleted.
+
+Rows without a month are counted, logged and recorded with the marker, but
 not published.  A repeated staged key fails the run before anything of it is
 written.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import os
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -34,115 +33,124 @@ from labcube.functions.codes import is_suffixed_target
 from labcube.operators import publishing as pub
 from labcube.operators.sizing import bounded_broadcast
 from labcube.plans.reports import report
-from labcube.session import run_timestamp, work_dir
-from labcube.sources.schemas import DATAVALUE_COLUMNS, SCHEMAS
+from labcube.session import input_fingerprint, location_key, run_timestamp, work_dir
+from labcube.sources.schemas import DATAVALUE_COLUMNS, PERIOD_COLUMNS, SCHEMAS
 from labcube.sources.tables import Tables, load_tables
 
 log = logging.getLogger(__name__)
 
 
 class RunFolder:
-    """Attempts and the commit marker of one publish run."""
+    """Attempts and commit markers of one run."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.marker = os.path.join(path, "_committed")
 
-    def committed(self) -> str | None:
+    def marker(self) -> dict | None:
+        """What the committed attempt recorded, with its folder as ``attempt``; None before a commit.
+
+        Each attempt has a marker folder of its own, so one that was left unfinished is
+        empty and in nobody's way.
+        """
         try:
-            rows = self.spark.read.text(self.marker).collect()
+            rows = self.spark.read.json(
+                os.path.join(self.path, "_committed-*"), schema="attempt STRING, skipped BIGINT").orderBy("attempt").limit(1).collect()
         except AnalysisException:
             return None
-        return os.path.join(self.path, rows[0]["value"]) if rows else None
+        return {**rows[0].asDict(), "attempt": os.path.join(self.path, rows[0]["attempt"])} if rows else None
+
+    def committed(self) -> str | None:
+        found = self.marker()
+        return found["attempt"] if found else None
 
     def new_attempt(self) -> str:
         return os.path.join(self.path, f"attempt-{uuid.uuid4().hex}")
 
-    def commit(self, attempt: str) -> None:
+    def commit(self, attempt: str, skipped: int = 0) -> None:
         name = os.path.basename(attempt)
-        self.spark.createDataFrame([(name,)], "value STRING").coalesce(1).write.mode("errorifexists").text(
-            self.marker
-        )
+        self.spark.createDataFrame([(name, skipped)], "attempt STRING, skipped BIGINT").coalesce(1).write.json(
+            os.path.join(self.path, f"_committed-{name}"))
 
 
 @dataclass
 class Published:
-    """The tables of one committed publish run."""
+    """The tables after a committed publish run."""
 
     path: str
     period: DataFrame
     datavalue: DataFrame
-    merge: DataFrame | None
-    summary: DataFrame | None
-
-
-def _read(spark: SparkSession, attempt: str, keep_merge: bool = True) -> Published:
-    merge = summary = None
-    if keep_merge:
-        merge = spark.read.parquet(os.path.join(attempt, "merge"))
-        summary = spark.read.json(os.path.join(attempt, "summary"), schema="metric STRING, rows BIGINT")
-    return Published(
-        attempt,
-        spark.read.schema(SCHEMAS["period"]).parquet(os.path.join(attempt, "period")),
-        spark.read.schema(SCHEMAS["datavalue"]).parquet(os.path.join(attempt, "datavalue")),
-        merge,
-        summary,
-    )
+    merge: DataFrame
+    skipped: int
 
+    @property
+    def summary(self) -> DataFrame:
+        """Keys per merge action, and the report rows skipped for having no month."""
+        skipped = self.merge.sparkSession.createDataFrame([("skipped_without_month", self.skipped)], "metric STRING, rows BIGINT")
+        return pub.merge_summary(self.merge).select(F.col("action").alias("metric"), "rows").unionByName(skipped)
 
-def publish_counts(
-    tables: Tables,
-    counts: DataFrame,
-    run_dir: str,
-    cfg: Config = DEFAULT_CONFIG,
-    run_ts: datetime | None = None,
-    keep_merge: bool = True,
-    keys_verified: bool = False,
-) -> Published:
-    """Merge report rows (with Monthly-only period ids) into the aggregate table as a new snapshot.
 
-    With ``keep_merge`` the per-key merge actions and a summary (including
-    the number of rows skipped for having no month) are stored with the
-    snapshot, for change exports and diffs; without, only the two tables are
-    written and the skipped rows are only logged.
+def _read(tables: Tables, attempts: list[str], added_periods: bool, skipped: int, cfg: Config) -> Published:
+    """The tables that result from merges written for some periods, beside the rows of all others."""
+    spark = tables.spark
+    written = spark.read.parquet(*[os.path.join(a, "merge") for a in attempts])
+    touched = bounded_broadcast(written.select("periodid").distinct(), cfg.max_broadcast_rows)
+    merge = written.unionByName(pub.kept_rows(tables.datavalue.join(touched, "periodid", "left_anti")))
+    period = spark.read.schema(SCHEMAS["period"]).parquet(*[os.path.join(a, "period") for a in attempts])
+    if added_periods:
+        period = tables.period.select(*PERIOD_COLUMNS).unionByName(period.select(*PERIOD_COLUMNS))
+    return Published(attempts[-1], period, merge.select(*DATAVALUE_COLUMNS), merge, skipped)
+
+
+def committed_attempts(spark: SparkSession, folders: str) -> list[str]:
+    """The committed attempts of all run folders that a path pattern matches, in order of folder."""
+    try:
+        markers = spark.read.json(os.path.join(folders, "_committed-*"), schema="attempt STRING, skipped BIGINT").select(
+            F.input_file_name().alias("file"), "attempt").collect()
+    except AnalysisException:
+        return []
+    found: dict[str, str] = {}
+    for m in sorted(markers, key=lambda m: m["attempt"]):
+        folder = unquote(m["file"].split("/_committed-")[0])
+        folder = "/" + folder.removeprefix("file:").lstrip("/") if folder.startswith("file:") else folder
+        found.setdefault(folder, os.path.join(folder, m["attempt"]))
+    return [found[f] for f in sorted(found)]
 
-    ``keys_verified`` is for callers that have already shown that every
-    staged row has a month and that no month has two publishing-type periods
-    (the only way a staged key can repeat); the run then skips both checks.
-    """
+
+def merged_tables(tables: Tables, attempts: list[str], cfg: Config) -> Published:
+    """The tables after several merges into periods of their own, each with the periods it added."""
+    return _read(tables, attempts, True, 0, cfg)
+
+
+def publish_counts(
+    tables: Tables, counts: DataFrame, run_dir: str, cfg: Config = DEFAULT_CONFIG, run_ts: datetime | None = None,
+) -> Published:
+    """Merge report rows (with Monthly-only period ids) into the aggregate table as a new snapshot."""
     spark = tables.spark
     run_ts = run_timestamp(spark, run_ts)
     folder = RunFolder(spark, run_dir)
-    done = folder.committed()
+    done = folder.marker()
     if done:
-        return _read(spark, done, keep_merge)
+        return _read(tables, [done["attempt"]], False, done["skipped"], cfg)
 
+    cfg = pub.with_publishing_tag(cfg, tables.datavalue)
     staged = pub.stage_data_values(counts, cfg, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
     period = pub.extend_periods(tables.period, tables.periodtype, pub.missing_periods(staged), cfg)
-    skipped = 0
-    if not keys_verified:
-        skipped = staged.filter(F.col("startdate").isNull()).count()
-        if skipped:
-            log.warning("%d report rows have no month and are not published", skipped)
-        pub.assert_unique_keys(pub.resolve_staged(staged, period, tables.periodtype, cfg))
+    skipped = staged.filter(F.col("startdate").isNull()).count()
+    if skipped:
+        log.warning("%d report rows have no month and are not published", skipped)
+    pub.assert_unique_keys(pub.resolve_staged(staged, period, tables.periodtype, cfg))
 
     attempt = folder.new_attempt()
     period.write.parquet(os.path.join(attempt, "period"))
     period = spark.read.schema(SCHEMAS["period"]).parquet(os.path.join(attempt, "period"))
     resolved = pub.resolve_staged(staged, period, tables.periodtype, cfg)
-    merge = pub.merge_frame(tables.datavalue, resolved, cfg, run_ts)
-    if keep_merge:
-        merge.write.parquet(os.path.join(attempt, "merge"))
-        merge = spark.read.parquet(os.path.join(attempt, "merge"))
-    merge.select(*DATAVALUE_COLUMNS).write.parquet(os.path.join(attempt, "datavalue"))
-    if keep_merge:
-        skipped_row = spark.createDataFrame([("skipped_without_month", skipped)], "metric STRING, rows BIGINT")
-        summary = pub.merge_summary(merge).select(F.col("action").alias("metric"), "rows").unionByName(skipped_row)
-        summary.coalesce(1).write.json(os.path.join(attempt, "summary"))
+    touched = bounded_broadcast(resolved.select("periodid").distinct(), cfg.max_broadcast_rows)
+    stored = tables.datavalue.join(touched, "periodid", "left_semi")
+    pub.merge_frame(stored, resolved, cfg, run_ts).write.parquet(os.path.join(attempt, "merge"))
     staged.unpersist()
-    folder.commit(attempt)
-    return _read(spark, attempt, keep_merge)
+    folder.commit(attempt, skipped)
+    return _read(tables, [attempt], False, skipped, cfg)
 
 
 def publish_report(
@@ -152,11 +160,18 @@ def publish_report(
     return publish_counts(tables, report(tables, name, cfg, monthly_periods_only=True), run_dir, cfg, run_ts)
 
 
+# The tables that the count reports and the merge read.
+INPUTS = [
+    "programstageinstance", "trackedentitydatavalue", "dataelement", "dataelementgroup", "attribute", "attributevalue",
+    "dataelementcategoryoption", "categoryoptioncombo", "categorycombo", "period", "periodtype", "datavalue",
+]
+
+
 def run_folder(spark: SparkSession, job: str, data_dir: str, run_ts: datetime | None = None) -> str:
-    """Run folder under the shared checkpoint folder: job / input location / run time."""
+    """Run folder under the shared checkpoint folder: job / input location and files / run time."""
     ts = run_timestamp(spark, run_ts)
-    source = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_dir(spark, "publish", job, f"source={source}", f"run={ts.strftime('%Y%m%dT%H%M%S%fZ')}")
+    source = f"source={location_key(data_dir)}-{input_fingerprint(spark, data_dir, INPUTS)}"
+    return work_dir(spark, "publish", job, source, f"run={ts.strftime('%Y%m%dT%H%M%S%fZ')}")
 
 
 def publish_all(tables: Tables, run_dir: str, cfg: Config = DEFAULT_CONFIG, run_ts: datetime | None = None) -> Published:
@@ -216,12 +231,13 @@ def changed_data_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate rows the flagship publish run inserted or updated, for loading into the source system."""
     published = flagship_published(spark, data_dir)
     changed = published.merge.filter(F.col("action").isin("insert", "update")).select(*DATAVALUE_COLUMNS, "action")
-    out = os.path.join(published.path, "changed")
-    try:
-        return spark.read.parquet(out)
-    except AnalysisException:
-        changed.write.parquet(out)
-        return spark.read.parquet(out)
+    folder = RunFolder(spark, os.path.join(published.path, "changed"))
+    done = folder.committed()
+    if not done:
+        done = folder.new_attempt()
+        changed.write.parquet(done)
+        folder.commit(done)
+    return spark.read.schema(changed.schema).parquet(done)
 
 
 def datavalue_merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +259,7 @@ def datavalue_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_flagship(tables: Tables, cfg: Config = DEFAULT_CONFIG, run_ts: datetime | None = None) -> DataFrame:
     counts = report(tables, "organism_sample_result_ward_counts", cfg)
-    return pub.stage_data_values(counts, cfg, run_timestamp(tables.spark, run_ts))
+    return pub.stage_data_values(counts, pub.with_publishing_tag(cfg, tables.datavalue), run_timestamp(tables.spark, run_ts))
 
 
 def stage_data_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +290,8 @@ def stale_values(tables: Tables, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
         F.lit(cfg.attribute_option_combo_id).cast("bigint").alias("attributeoptioncomboid"),
     )
     aw = tables.dataelement.filter(is_suffixed_target(F.col("code"), cfg.target_suffix)).select("dataelementid")
-    dv = tables.datavalue.filter(F.col("storedby") == F.lit(cfg.stored_by)).join(
+    tag = pub.with_publishing_tag(cfg, tables.datavalue).stored_by
+    dv = tables.datavalue.filter(F.col("storedby") == F.lit(tag)).join(
         bounded_broadcast(aw, cfg.max_broadcast_rows), "dataelementid", "left_semi"
     )
     return dv.join(staged_keys, pub.DATAVALUE_KEY, "left_anti").select(*DATAVALUE_COLUMNS)

@@ -90,7 +90,7 @@ s AS (
 merged AS (
   SELECT dataelementid, periodid, sourceid, categoryoptioncomboid, attributeoptioncomboid,
          CASE WHEN s.s_id IS NOT NULL THEN s.value ELSE d.value END AS value,
-         CASE WHEN s.s_id IS NOT NULL THEN 'amr_analytics' ELSE d.storedby END AS storedby,
+         CASE WHEN s.s_id IS NOT NULL THEN (SELECT storedby FROM datavalue WHERE storedby IS NOT NULL GROUP BY storedby ORDER BY count(*) DESC, storedby LIMIT 1) ELSE d.storedby END AS storedby,
          CASE WHEN d.d_id IS NOT NULL THEN d.created ELSE TIMESTAMPTZ '2025-01-01 00:00:00+00' END AS created,
          CASE WHEN s.s_id IS NOT NULL THEN TIMESTAMPTZ '2025-01-01 00:00:00+00' ELSE d.lastupdated END AS lastupdated,
          CASE WHEN d.d_id IS NOT NULL THEN d.comment ELSE NULL END AS comment,

@@ -7,10 +7,13 @@ the session; the library never falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from labcube.config import DEFAULT_RUN_TS
 
@@ -23,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams that drop repeated rows remember every row; this store keeps them on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -33,6 +39,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .appName("labcube")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
     )
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
@@ -42,16 +49,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, from the session."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the cluster, the same in every session.
+
+    ``spark.checkpoint.dir`` names it.  Where only ``setCheckpointDir`` was called, Spark has
+    added a folder of this session's own to the given one, which is left off again.
+    """
+    context = spark.sparkContext
+    found = context.getConf().get("spark.checkpoint.dir", None)
+    if not found and context.getCheckpointDir():
+        found = os.path.dirname(context.getCheckpointDir().rstrip("/"))
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs keep snapshots and checkpoints "
             "in that shared folder"
         )
-    return found.removeprefix("file:")
+    return found.removeprefix("file:").rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -59,6 +71,25 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), "labcube", *parts)
 
 
+# Raised when counting or publishing rules change, so that no run reuses output of the old rules.
+LAYOUT_VERSION = 2
+
+
+def location_key(data_dir: str) -> str:
+    """A short key for a table folder that doesn't depend on the working folder."""
+    path = data_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)
+    return hashlib.sha1(f"{LAYOUT_VERSION} {path.rstrip('/')}".encode()).hexdigest()[:12]
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
+    """A key for the present files of some tables: their paths, sizes and modification times."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.select("path", "length", "modificationTime").agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(f"{LAYOUT_VERSION} {tuple(found)}".encode()).hexdigest()[:12]
+
+
 def run_timestamp(spark: SparkSession, run_ts: datetime | str | None = None) -> datetime:
     """The logical run time of a publishing job (UTC).
 

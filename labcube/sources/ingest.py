@@ -11,7 +11,6 @@ the same output and a rerun after a commit returns it.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 from labcube.config import DEFAULT_CONFIG, Config
 from labcube.operators.sizing import bounded_broadcast
 from labcube.plans.publish import RunFolder
-from labcube.session import work_dir
+from labcube.session import input_fingerprint, location_key, work_dir
 from labcube.sources.schemas import SCHEMAS
 from labcube.sources.tables import read_table
 
@@ -60,28 +59,20 @@ def value_issues(values: DataFrame, events: DataFrame, elements: DataFrame, cfg:
 
 
 def write_split(flagged: DataFrame, run_dir: str, table: str, schema) -> DataFrame:
-    """Write clean rows (without issue) and quarantined rows (with issue); return both, issue kept."""
+    """Write clean and quarantined rows in one pass, to a folder each; return both with their issue."""
     spark = flagged.sparkSession
     folder = RunFolder(spark, run_dir)
     done = folder.committed()
     if not done:
-        attempt = folder.new_attempt()
-        flagged = flagged.persist()
-        flagged.filter(F.col("issue").isNull()).drop("issue").write.parquet(os.path.join(attempt, table))
-        flagged.filter(F.col("issue").isNotNull()).write.parquet(os.path.join(attempt, "quarantine"))
-        flagged.unpersist()
-        folder.commit(attempt)
-        done = attempt
-    clean = spark.read.schema(SCHEMAS[table]).parquet(os.path.join(done, table)).withColumn(
-        "issue", F.lit(None).cast("string")
-    )
-    quarantined = spark.read.schema(schema).parquet(os.path.join(done, "quarantine"))
-    return clean.unionByName(quarantined)
+        done = folder.new_attempt()
+        kind = F.when(F.col("issue").isNull(), "clean").otherwise("quarantine")
+        flagged.withColumn("rows", kind).write.partitionBy("rows").parquet(os.path.join(done, table))
+        folder.commit(done)
+    return spark.read.schema(schema).parquet(os.path.join(done, table)).select(*[f.name for f in schema.fields])
 
 
-def _run_dir(spark: SparkSession, job: str, raw_dir: str) -> str:
-    source = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
-    return work_dir(spark, "ingest", job, f"source={source}")
+def _run_dir(spark: SparkSession, job: str, raw_dir: str, tables: list[str]) -> str:
+    return work_dir(spark, "ingest", job, f"source={location_key(raw_dir)}-{input_fingerprint(spark, raw_dir, tables)}")
 
 
 def load_events(spark: SparkSession, raw_dir: str, run_dir: str) -> DataFrame:
@@ -102,9 +93,10 @@ def load_values(spark: SparkSession, raw_dir: str, run_dir: str, cfg: Config = D
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw event files, flag missing or after-entry specimen dates, write clean and quarantine."""
-    return load_events(spark, data_dir, _run_dir(spark, "events", data_dir))
+    return load_events(spark, data_dir, _run_dir(spark, "events", data_dir, ["programstageinstance"]))
 
 
 def ingest_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw value files, drop exact copies, quarantine orphan, unknown-field and NULL rows."""
-    return load_values(spark, data_dir, _run_dir(spark, "values", data_dir))
+    return load_values(spark, data_dir, _run_dir(
+        spark, "values", data_dir, ["programstageinstance", "trackedentitydatavalue", "dataelement"]))

@@ -29,18 +29,18 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcube.config import DEFAULT_CONFIG, Config
 from labcube.functions.dates import month_end, month_start
-from labcube.operators.cube import CubeSpec, cell_counts
-from labcube.operators.sizing import bounded_broadcast
+from labcube.operators.cube import CubeSpec, attach_periods, cell_counts, periods_for
+from labcube.operators import publishing as pub
+from labcube.operators.sizing import bounded_broadcast, released_lookups
 from labcube.plans.incremental import SITE_MONTH, events_in, scope_to_events
-from labcube.plans.publish import RunFolder
+from labcube.plans.publish import RunFolder, committed_attempts
 from labcube.plans.reports import RESULT_WARD, SAMPLE_WARD
-from labcube.session import work_dir
+from labcube.session import location_key, run_timestamp, work_dir
 from labcube.sources.schemas import COUNTS_SCHEMA, SCHEMAS
 from labcube.sources.tables import Tables, load_tables
 from labcube.streaming.sources import table_stream
@@ -70,25 +70,18 @@ class CubeState:
 
     def committed(self, upto: int | None = None) -> list[str]:
         """Attempt folders of committed batches, oldest first."""
-        try:
-            markers = self.spark.read.text(os.path.join(self.root, "batch=*", "_committed")).select(
-                F.input_file_name().alias("f"), "value"
-            ).collect()
-        except AnalysisException:
-            return []
-        found = []
-        for m in markers:
-            batch_dir = m["f"].split("/_committed/")[0].removeprefix("file:")
-            batch_id = int(batch_dir.rsplit("batch=", 1)[1])
-            if upto is None or batch_id < upto:
-                found.append((batch_id, os.path.join(batch_dir, m["value"])))
-        return [path for _, path in sorted(found)]
+        found = committed_attempts(self.spark, os.path.join(self.root, "batch=*"))
+        return [a for a in found if upto is None or int(os.path.dirname(a).rsplit("batch=", 1)[1]) < upto]
 
     def read(self, attempts: list[str], part: str, schema) -> DataFrame:
         if not attempts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[os.path.join(a, part) for a in attempts])
 
+    def latest_datavalue(self) -> DataFrame:
+        """The aggregate table with all cells published so far."""
+        return self.read(self.committed()[-1:], "datavalue", SCHEMAS["datavalue"])
+
     def latest_cube(self) -> DataFrame:
         done = self.committed()
         return self.read(done[-1:], "cube", COUNTS_SCHEMA)
@@ -127,9 +120,25 @@ def process_batch(batch: DataFrame, batch_id: int, state: CubeState, metadata: T
     keep_cond = reduce(lambda a, b: a & b, [previous[c].eqNullSafe(t[f"_t_{c}"]) for c in SITE_MONTH])
     kept = previous.join(t, keep_cond, "left_anti")
     kept.unionByName(recount).write.parquet(os.path.join(attempt, "cube"))
+    publish_cells(state.read([attempt], "cube", COUNTS_SCHEMA).join(t, reduce(lambda a, b: a & b, [
+        F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in SITE_MONTH]), "left_semi"), state, earlier, attempt, metadata, cfg)
     folder.commit(attempt)
 
 
+def publish_cells(cells: DataFrame, state: CubeState, earlier: list[str], attempt: str, metadata: Tables, cfg: Config) -> None:
+    """Merges the recounted cells into the aggregate table as the batch before left it."""
+    if earlier:
+        metadata = metadata.replace(period=state.read(earlier[-1:], "period", SCHEMAS["period"]),
+                                    datavalue=state.read(earlier[-1:], "datavalue", SCHEMAS["datavalue"]))
+    monthly = attach_periods(cells.drop("periodid").distinct(), periods_for(metadata, cfg, monthly_only=True))
+    run_ts = run_timestamp(state.spark)
+    cfg = pub.with_publishing_tag(cfg, metadata.datavalue)
+    staged = pub.stage_data_values(monthly, cfg, run_ts)
+    pub.extend_periods(metadata.period, metadata.periodtype, pub.missing_periods(staged), cfg).write.parquet(os.path.join(attempt, "period"))
+    resolved = pub.resolve_staged(staged, state.read([attempt], "period", SCHEMAS["period"]), metadata.periodtype, cfg)
+    pub.upsert_data_values(metadata.datavalue, resolved, cfg, run_ts).write.parquet(os.path.join(attempt, "datavalue"))
+
+
 def maintain_cube(
     spark: SparkSession,
     events: DataFrame,
@@ -142,9 +151,14 @@ def maintain_cube(
 ):
     """Start the maintaining query; returns the StreamingQuery."""
     state = CubeState(spark, os.path.join(state_dir, "state"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with released_lookups():
+            process_batch(batch, batch_id, state, metadata, spec, cfg)
+
     writer = (
         arrivals(events, values)
-        .writeStream.foreachBatch(lambda df, i: process_batch(df, i, state, metadata, spec, cfg))
+        .writeStream.foreachBatch(step)
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -153,7 +167,7 @@ def maintain_cube(
 
 def run_to_end(spark: SparkSession, data_dir: str, job: str, spec: CubeSpec, max_files: int | None = None) -> DataFrame:
     """Consume everything available in the folder's event and value tables; return the cube."""
-    state_dir = work_dir(spark, "streaming", job, os.path.abspath(data_dir).strip("/").replace("/", "_"))
+    state_dir = work_dir(spark, "streaming", job, location_key(data_dir))
     metadata = load_tables(spark, data_dir)
     events = table_stream(spark, data_dir, "programstageinstance", max_files)
     values = table_stream(spark, data_dir, "trackedentitydatavalue", max_files)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from labcube.config import DEFAULT_CONFIG, Config
 from labcube.operators.sizing import bounded_broadcast
-from labcube.session import work_dir
+from labcube.session import location_key, work_dir
 from labcube.sources.ingest import VALUE_ISSUE_SCHEMA
 from labcube.sources.schemas import SCHEMAS
 from labcube.sources.tables import Tables, load_tables
@@ -74,7 +74,7 @@ def validated_rows(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def streaming_event_value_quarantine(spark: SparkSession, data_dir: str, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Validate the folder's value rows as a stream; return every row written."""
-    state_dir = work_dir(spark, "streaming", "quarantine", os.path.abspath(data_dir).strip("/").replace("/", "_"))
+    state_dir = work_dir(spark, "streaming", "quarantine", location_key(data_dir))
     tables = load_tables(spark, data_dir)
     validate_stream(spark, table_stream(spark, data_dir, "trackedentitydatavalue"), tables, state_dir).awaitTermination()
     return validated_rows(spark, state_dir)

@@ -12,6 +12,9 @@ import golden
 from labcube.config import DEFAULT_CONFIG
 from labcube.operators.publishing import RepeatedStagedKey
 from labcube.plans import analytics, explore, incremental, publish, reports
+from labcube.sources import ingest
+
+CONFIG = DEFAULT_CONFIG.with_(stored_by="reports")
 
 JAN = (date(2020, 1, 1), date(2020, 1, 31), 900)
 FEB = (date(2020, 2, 1), date(2020, 2, 29), None)
@@ -104,30 +107,30 @@ def naive(ts):
 
 
 def test_publish_merges_and_creates_period(spark, t):
-    out = publish.publish_report(t, "organism_sample_ward_counts", _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
+    out = publish.publish_report(t, "organism_sample_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
     periods = sorted((r.periodid, r.periodtypeid, r.startdate, r.enddate) for r in out.period.collect())
     assert periods == [(900, 3, date(2020, 1, 1), date(2020, 1, 31)), (901, 3, date(2020, 2, 1), date(2020, 2, 29))]
     got = rows_by_key(out.datavalue)
     t0, run = naive(golden.T0), naive(golden.RUN_TS)
     assert got == {
-        (10, 900, 70, 611, 20): ("2", "amr_analytics", t0, run, "checked", True, True),
+        (10, 900, 70, 611, 20): ("2", "reports", t0, run, "checked", True, True),
         (10, 900, 70, 612, 20): ("5", "manual", t0, t0, None, False, False),
-        (10, 901, 70, 613, 20): ("1", "amr_analytics", run, run, None, False, False),
+        (10, 901, 70, 613, 20): ("1", "reports", run, run, None, False, False),
     }
 
 
 def test_publish_rerun_returns_committed_snapshot(spark, t):
     run_dir = _run_dir()
-    first = publish.publish_report(t, "organism_sample_ward_counts", run_dir, DEFAULT_CONFIG, golden.RUN_TS)
-    again = publish.publish_report(t, "organism_sample_ward_counts", run_dir, DEFAULT_CONFIG, golden.RUN_TS)
+    first = publish.publish_report(t, "organism_sample_ward_counts", run_dir, CONFIG, golden.RUN_TS)
+    again = publish.publish_report(t, "organism_sample_ward_counts", run_dir, CONFIG, golden.RUN_TS)
     assert first.path == again.path
     assert rows_by_key(first.datavalue) == rows_by_key(again.datavalue)
 
 
 def test_publish_twice_is_stable(spark, t):
-    first = publish.publish_report(t, "organism_sample_ward_counts", _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
+    first = publish.publish_report(t, "organism_sample_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
     after = t.replace(period=first.period, datavalue=first.datavalue)
-    second = publish.publish_report(after, "organism_sample_ward_counts", _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
+    second = publish.publish_report(after, "organism_sample_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
     assert rows_by_key(first.datavalue) == rows_by_key(second.datavalue)
     assert second.period.count() == first.period.count()
 
@@ -139,7 +142,7 @@ def test_publish_skips_rows_without_month(spark):
     t = golden.tables(spark, events=events)
     monthless = [r for r in reports.report(t, "organism_sample_ward_counts").collect() if r.startdate is None]
     assert [(r.categoryoptioncomboid, r.value) for r in monthless] == [(611, 1)]
-    out = publish.publish_report(t, "organism_sample_ward_counts", _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
+    out = publish.publish_report(t, "organism_sample_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
     assert rows_by_key(out.datavalue)[(10, 900, 70, 611, 20)][0] == "1"
     summary = {r.metric: r.rows for r in out.summary.collect()}
     assert summary["skipped_without_month"] == 1
@@ -150,7 +153,7 @@ def test_publish_fails_on_repeated_key_without_writing(spark):
     t = golden.tables(spark, periods=periods)
     run_dir = _run_dir()
     with pytest.raises(RepeatedStagedKey):
-        publish.publish_report(t, "organism_sample_ward_counts", run_dir, DEFAULT_CONFIG, golden.RUN_TS)
+        publish.publish_report(t, "organism_sample_ward_counts", run_dir, CONFIG, golden.RUN_TS)
     assert not os.path.exists(run_dir)
 
 
@@ -159,12 +162,12 @@ def test_non_monthly_period_with_month_bounds_repeats_report_rows(spark):
     t = golden.tables(spark, periods=periods)
     jan = [r for r in reports.report(t, "organism_sample_ward_counts").collect() if r.startdate == date(2020, 1, 1)]
     assert sorted(r.periodid for r in jan) == [899, 900]
-    out = publish.publish_report(t, "organism_sample_ward_counts", _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
+    out = publish.publish_report(t, "organism_sample_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
     assert rows_by_key(out.datavalue)[(10, 900, 70, 611, 20)][0] == "2"
 
 
 def test_publish_all_keeps_targets_apart(spark, t):
-    out = publish.publish_all(t, _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
+    out = publish.publish_all(t, _run_dir(), CONFIG, golden.RUN_TS)
     got = rows_by_key(out.datavalue)
     assert {k[0] for k in got} == {10, 11}
     assert got[(11, 901, 70, 624, 20)][0] == "1"
@@ -173,17 +176,55 @@ def test_publish_all_keeps_targets_apart(spark, t):
 
 
 def test_backfill_equals_one_publish_run(spark, t):
-    once = publish.publish_report(t, "organism_sample_result_ward_counts", _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
-    monthly = incremental.backfill(t, _run_dir(), DEFAULT_CONFIG, golden.RUN_TS)
+    once = publish.publish_report(t, "organism_sample_result_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
+    monthly = incremental.backfill(t, _run_dir(), CONFIG, golden.RUN_TS)
     assert rows_by_key(monthly.datavalue) == rows_by_key(once.datavalue)
     assert sorted(monthly.period.collect()) == sorted(once.period.collect())
 
 
-def test_backfill_resumes_after_a_stop(spark, t):
+def test_backfill_resumes_after_a_stop(spark, t, monkeypatch):
+    run_dir, merged = _run_dir(), []
+    merge = incremental.pub_ops.merge_frame
+
+    def stopping(*args):
+        if len(merged) == 1:
+            raise RuntimeError("stopped")
+        merged.append(args)
+        return merge(*args)
+
+    monkeypatch.setattr(incremental.pub_ops, "merge_frame", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.backfill(t, run_dir, CONFIG, golden.RUN_TS)
+    monkeypatch.setattr(incremental.pub_ops, "merge_frame", lambda *args: merged.append(args) or merge(*args))
+    resumed = incremental.backfill(t, run_dir, CONFIG, golden.RUN_TS)
+    assert len(merged) == 2  # the first month isn't merged again
+    once = publish.publish_report(t, "organism_sample_result_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
+    assert rows_by_key(resumed.datavalue) == rows_by_key(once.datavalue)
+
+
+def test_unfinished_marker_is_replaced(spark, t):
     run_dir = _run_dir()
-    first = incremental.backfill(t, run_dir, DEFAULT_CONFIG, golden.RUN_TS)
-    again = incremental.backfill(t, run_dir, DEFAULT_CONFIG, golden.RUN_TS)
-    assert first.path == again.path
+    os.makedirs(os.path.join(run_dir, "_committed-attempt-0", "_temporary"))
+    first = publish.publish_report(t, "organism_sample_ward_counts", run_dir, CONFIG, golden.RUN_TS)
+    assert publish.RunFolder(spark, run_dir).committed() == first.path
+
+
+def test_only_staged_periods_are_written(spark):
+    stored = golden.DATAVALUE + [(10, 899, 70, 611, 20, "3", "manual", golden.T0, golden.T0, None, False, False)]
+    t = golden.tables(spark, datavalue=stored, periods=golden.PERIODS + [(899, 3, date(2019, 12, 1), date(2019, 12, 31))])
+    out = publish.publish_report(t, "organism_sample_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
+    written = spark.read.parquet(os.path.join(out.path, "merge"))
+    assert 899 not in {r.periodid for r in written.select("periodid").collect()}
+    assert (10, 899, 70, 611, 20) in rows_by_key(out.datavalue)
+
+
+def test_new_files_are_loaded(spark, tmp_path):
+    source = str(tmp_path / "programstageinstance.parquet")
+    events = golden.tables(spark).programstageinstance
+    events.write.parquet(source)
+    assert ingest.ingest_events(spark, str(tmp_path)).count() == events.count()
+    events.write.mode("append").parquet(source)
+    assert ingest.ingest_events(spark, str(tmp_path)).count() == 2 * events.count()
 
 
 def test_incremental_recount_matches_full_report_on_touched_months(spark, t):
@@ -195,8 +236,11 @@ def test_incremental_recount_matches_full_report_on_touched_months(spark, t):
 
 def test_incremental_publish_records_cutoff(spark, t):
     state = _run_dir()
-    incremental.incremental_publish(t, state, DEFAULT_CONFIG, golden.RUN_TS, since=datetime(2020, 1, 1))
-    assert incremental._last_cutoff(spark, state) == golden.RUN_TS.replace(tzinfo=None)
+    out, _ = incremental.incremental_publish(t, state, CONFIG, golden.RUN_TS, since=datetime(2020, 1, 1))
+    once = publish.publish_report(t, "organism_sample_result_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
+    assert rows_by_key(out.datavalue) == rows_by_key(once.datavalue)
+    cutoff = incremental.recorded_cutoffs(spark, state)[-1]
+    assert (cutoff.since, cutoff.next_since) == (datetime(2020, 1, 1), incremental.latest_change(t))
 
 
 def test_resistance_share_by_cell(spark, t):
@@ -216,5 +260,5 @@ def test_backfill_fails_on_month_with_two_monthly_periods(spark):
     t = golden.tables(spark, periods=periods)
     run_dir = _run_dir()
     with pytest.raises(RepeatedStagedKey):
-        incremental.backfill(t, run_dir, DEFAULT_CONFIG, golden.RUN_TS)
+        incremental.backfill(t, run_dir, CONFIG, golden.RUN_TS)
     assert not os.path.exists(run_dir)
