@@ -31,7 +31,7 @@ from labcube.llm.common import fresh_name, read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Pieces that a process remembers before it starts afresh, and texts that it cuts at a time.
-MEMORY, TEXTS = 500_000, 500
+MEMORY, TEXTS = 150_000, 200
 # Spark runs one task per core, so the library needs no threads of its own.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -81,6 +81,8 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
+        if len(texts) > TEXTS:
+            return [ids for i in range(0, len(texts), TEXTS) for ids in self.encode(texts[i : i + TEXTS])]
         cut = [self.pieces.findall(t) for t in texts]
         distinct = set().union(*cut)
         if len(self.known) + len(distinct) > MEMORY:

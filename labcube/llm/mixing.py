@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labcube.llm.common import SPACE_CLASS, WORD, fresh_name, read_table, saved, words
+from labcube.llm.common import SPACE_CLASS, WORD, fresh_name, numbered, read_table, saved, words
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -100,11 +100,11 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", **options)
     """
     row, taken = fresh_name(docs, "row"), fresh_name(docs, "taken")
     times = fresh_name(docs, "times")
-    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "mix-rows")
-    planned = plan(numbered, row, word_count(F.col(f"`{text}`")), source, order=text, **options)
+    rows = numbered(docs, row)
+    planned = plan(rows, row, word_count(F.col(f"`{text}`")), source, order=text, **options)
     planned = planned.where("taken > 0").select(F.col(row), F.struct("taken", "size").alias(taken))
     copies = F.sequence(F.lit(1), F.ceil(F.col(taken)["taken"] / F.col(taken)["size"]).cast("int"))
-    repeated = numbered.join(planned, row).withColumn(times, F.explode(copies))
+    repeated = rows.join(planned, row).withColumn(times, F.explode(copies))
     left = (F.col(taken)["taken"] - (F.col(times) - 1) * F.col(taken)["size"]).cast("int")
     first = F.array_join(F.slice(F.regexp_extract_all(F.col(f"`{text}`"), F.lit(f"{SPACE_CLASS}*{WORD}"), F.lit(0)), F.lit(1), left), "")
     cut = F.when(left >= F.col(taken)["size"], F.col(f"`{text}`")).otherwise(first)

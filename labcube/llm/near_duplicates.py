@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labcube.llm.common import fresh_name, let, read_table, saved, words
+from labcube.llm.common import fresh_name, let, numbered, read_table, saved, words
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -32,6 +32,8 @@ BANDS, BAND_ROWS = 25, 5
 HASHES = 128
 # Signature values compared before each decision, and the chance of a link below which a pair is dropped.
 STEPS, TOLERANCE = (16, 32, 64, 128), 1e-6
+# Members of groups, of about 100 bytes each, that are sent to all tasks at most; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 # Members of a group that meet in one task.
 BLOCK = 512
 
@@ -188,6 +190,8 @@ def shared(sets: list[np.ndarray]) -> np.ndarray:
 
 def _verify(group: pa.Table) -> pa.Table:
     """For each member of two blocks, the number of documents that it is linked to across them; and links that connect them."""
+    seen = dict(zip(reversed(group["node"].to_pylist()), range(group.num_rows - 1, -1, -1)))  # a repeated row brings its text twice
+    group = group.take(pa.array(sorted(seen.values())))
     sets = [s.values.to_numpy() for s in group["shingles"]]
     size, own = np.array([len(s) for s in sets]), group["own"].to_numpy()
     common = shared(sets)
@@ -225,10 +229,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     met = in_blocks(with_blocks(saved(met, "band-members"), "band"), "node").join(signed.select("node", "signature").dropDuplicates(["node"]), "node")
     groups = components(met.groupBy("band", "i", "j").applyInArrow(_compare, "a binary, b binary"))
 
-    members = with_blocks(saved(groups.join(texts, "node"), "group-members"), "root")
+    members = saved(with_blocks(saved(groups.join(texts, "node"), "group-members"), "root"), "group-blocks")
+    if members.count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
     # The first copy alone brings the text along.
     sets = (rows.join(members, (rows["node"] == members["node"]) & rows["id"].eqNullSafe(members["first"]))
-            .select(members["node"], "root", "copies", "n_blocks", shingles(F.col("text")).alias("shingles")).dropDuplicates(["node"]))
+            .select(members["node"], "root", "copies", "n_blocks", shingles(F.col("text")).alias("shingles")))
     checked = saved(in_blocks(sets, "node").groupBy("root", "i", "j").applyInArrow(_verify, "a binary, b binary, n long"), "checked-links")
     classes = components(checked).withColumnRenamed("root", "class")
     degrees = checked.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
@@ -243,9 +249,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each class of near duplicates, with its columns unchanged; all documents without words."""
     row = fresh_name(docs, "row")
-    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    kept = near_duplicates(numbered, text, row).where(F.col("class_id") == F.col(row)).select(row)
-    return numbered.join(kept, row, "left_semi").drop(row)
+    rows = numbered(docs, row)
+    kept = near_duplicates(rows, text, row).where(F.col("class_id") == F.col(row)).select(row)
+    return rows.join(kept, row, "left_semi").drop(row)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
