@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from labcube.config import DEFAULT_CONFIG, Config
+from labcube.functions.codes import non_blank
 from labcube.functions.dates import month_start
 from labcube.operators import crosswalks as xw
 from labcube.operators import eav
 from labcube.operators.cube import (
+    ANY_FIELD,
     RESULT,
     SAMPLE,
     TARGET,
     WARD,
-    build_branch_lookups,
+    branch_lookups,
     build_cube_lookups,
     cube_cells,
     mapped_values,
 )
-from labcube.operators.sizing import bounded_broadcast
+from labcube.operators.sizing import bounded_broadcast_all, counted_broadcast
 from labcube.plans.reports import RESULT_WARD
 from labcube.sources.schemas import DATAVALUE_KEY
 from labcube.sources.tables import Tables, load_tables
@@ -118,22 +120,19 @@ def unmapped_values(tables: Tables, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     carries a tag with that text; results when an option serves the field
     through antibiotic and result tags.
     """
-    # Organism values map through tags of any element, so both suffix classes are included.
-    modes = [(TARGET, "tag_suffixed"), (TARGET, "tag_unsuffixed"), (SAMPLE, None), (WARD, None), (RESULT, "tags")]
-    lookups = build_branch_lookups(tables, cfg, modes)
-    any_tag = bounded_broadcast(
-        xw.element_tags(tables).select(F.col("tag_text").alias("value")).distinct(), cfg.max_broadcast_rows
+    fields, value_map = branch_lookups(tables, cfg, [(TARGET, "tag_suffixed"), (SAMPLE, None), (WARD, None), (RESULT, "tags")])
+    tags = xw.element_tags(tables).select(
+        F.lit(TARGET).alias("role"), F.lit(ANY_FIELD).cast("bigint").alias("map_field"), F.col("tag_text").alias("key")
     )
-    values = eav.existing_event_values(tables).join(lookups.field_roles, "dataelementid")
-    mapped = mapped_values(tables, lookups).select("programstageinstanceid", "role", "dataelementid", "value")
-    unmapped = values.join(
-        mapped.distinct(), ["programstageinstanceid", "role", "dataelementid", "value"], "left_anti"
-    )
-    # A value tagged on a NULL-code element is still mapped for this check.
-    organism_tagged = (F.col("role") == F.lit(TARGET))
-    unmapped = unmapped.join(any_tag.withColumn("_tagged", F.lit(True)), "value", "left").filter(
-        ~(organism_tagged & F.col("_tagged").isNotNull())
+    known = value_map.select("role", "map_field", "key").unionByName(tags).distinct()
+    fields, known = bounded_broadcast_all([fields, known], cfg.max_broadcast_rows)
+    # Other fields and mapped values go within the scan; only what is left is shuffled to the events.
+    values = tables.trackedentitydatavalue.select(*eav.VALUE_KEY).filter(non_blank(F.col("value"))).join(fields, "dataelementid")
+    keyed = values.withColumn("key", F.col("value")).withColumn(
+        "map_field", F.when(F.col("field_specific"), F.col("dataelementid")).otherwise(F.lit(ANY_FIELD))
     )
+    events = tables.programstageinstance.select("programstageinstanceid")
+    unmapped = keyed.join(known, ["role", "map_field", "key"], "left_anti").join(events, "programstageinstanceid", "left_semi")
     names = F.create_map(*[x for r, n in [(TARGET, "organism"), (SAMPLE, "sample"), (WARD, "ward"),
                                            (RESULT, "result")] for x in (F.lit(r), F.lit(n))])
     per_event = unmapped.groupBy("role", "dataelementid", "value", "programstageinstanceid").agg(
@@ -183,13 +182,13 @@ def null_dates(tables: Tables, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     undated = tables.programstageinstance.filter(F.col("executiondate").isNull()).select(
         "programstageinstanceid", F.col("organisationunitid").alias("sourceid")
     )
-    per_event = tables.trackedentitydatavalue.groupBy("programstageinstanceid").agg(
-        F.count(F.lit(1)).alias("n")
+    values = tables.trackedentitydatavalue.select("programstageinstanceid").join(
+        counted_broadcast(undated, cfg.max_broadcast_rows), "programstageinstanceid"
     )
-    joined = undated.join(per_event, "programstageinstanceid", "left")
-    return joined.groupBy("sourceid").agg(
-        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("value_rows")
+    counted = undated.select("sourceid", F.lit(1).alias("event"), F.lit(0).alias("row")).unionByName(
+        values.select("sourceid", F.lit(0).alias("event"), F.lit(1).alias("row"))
     )
+    return counted.groupBy("sourceid").agg(F.sum("event").alias("events"), F.sum("row").alias("value_rows"))
 
 
 def key_check(datavalue: DataFrame) -> DataFrame:
