@@ -157,14 +157,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands ^= bands >> np.uint64(29)
             bands = (bands * mix[:, 0]).view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                keys, pa.array([s.tobytes() for s in signed], pa.binary()),
+                # One byte of each value is enough to compare them: texts that differ agree on it by chance once in 256 times.
+                keys, pa.array([s.tobytes() for s in signed.astype(np.uint8)], pa.binary()),
                 pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel()),
             ], ["node", "signature", "bands"])
 
 
 def _compare(group: pa.Table) -> pa.Table:
     """Links that join the members of a band which stay promising."""
-    signed = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+    signed = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
     pairs = [*forest(group.num_rows, lambda i, others: promising(signed[i], signed[others]))]
     a, b = zip(*pairs) if pairs else ((), ())
     return pa.table({"a": group["node"].take(pa.array(a, pa.int64())), "b": group["node"].take(pa.array(b, pa.int64()))})
