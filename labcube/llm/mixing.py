@@ -13,6 +13,10 @@ and taken until the source's target is met; the document at the boundary
 gives only its first words.  Running sums are made per (source, bucket) and then
 over the buckets' totals, so a source with a third of all rows is spread over
 many tasks.
+
+To write the mixed corpus, a source needs only its number of whole repetitions and
+the place in the random order where the fractional one ends, so the texts
+themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labcube.llm.common import SPACE_CLASS, WORD, fresh_name, numbered, read_table, saved, words
+from labcube.llm.common import SPACE_CLASS, SPACES, WORD, fresh_name, numbered, read_table, saved, words
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -28,6 +32,8 @@ MAX_EPOCHS = 2.0
 SEED = 17
 # Parts of each source that are ordered on their own; a part should fit a task.
 BUCKETS = 1024
+# Sources that are sent to all tasks at most; more are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
@@ -58,9 +64,13 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
     return leveled.select("source", "source_size", target.alias("target"))
 
 
+def random_place(column: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(f"`{column}`"))
+
+
 def plan(docs: DataFrame, key: str, size: Column, source: str = "source", order: str | None = None, seed: int = SEED,
          **mix) -> DataFrame:
-    """``key, size, source, source_size, target, taken`` for every row of ``docs``.
+    """``key, size, source, source_size, target, taken`` for every row of ``docs``, with its place in the order.
 
     ``taken`` is the number of words the mix takes from the row, repeats
     counted: at most ``max_epochs`` times its size.  A null source is a source of
@@ -68,7 +78,7 @@ def plan(docs: DataFrame, key: str, size: Column, source: str = "source", order:
     The random order comes from the seed and the column ``order`` (by default the
     key), so reruns agree.
     """
-    order = F.xxhash64(F.lit(seed), F.col(f"`{order or key}`"))
+    order = random_place(order or key, seed)
     rows = saved(docs.select(key, F.col(f"`{source}`").alias("source"), size.cast("long").alias("size"), order.alias("ord")), "mix")
     rows = rows.withColumn("bucket", F.pmod(F.col("ord"), F.lit(BUCKETS)))
     parts = rows.groupBy("source", "bucket").agg(F.sum("size").alias("part_size"))
@@ -85,30 +95,40 @@ def plan(docs: DataFrame, key: str, size: Column, source: str = "source", order:
     whole = F.when(F.col("source_size") > 0, F.floor(target / F.col("source_size"))).otherwise(0)
     extra = target - whole * F.col("source_size") - F.col("offset") - F.col("ahead")
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), extra))
-    return joined.select(key, "size", rows["source"], "source_size", "target", taken.cast("long").alias("taken"))
+    return joined.select(key, "size", rows["source"], "source_size", "target", taken.cast("long").alias("taken"),
+                         whole.alias("whole"), rows["bucket"], "ord")
 
 
 def word_count(text: Column) -> Column:
     return F.size(words(text))
 
 
-def mix(docs: DataFrame, text: str = "text", source: str = "source", **options) -> DataFrame:
+def mix(docs: DataFrame, text: str = "text", source: str = "source", seed: int = SEED, **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with its columns unchanged.
 
     A document taken for part of a repetition gives its first words, with the
     white space between them.
     """
-    row, taken = fresh_name(docs, "row"), fresh_name(docs, "taken")
-    times = fresh_name(docs, "times")
+    row, name, cut, copy = (fresh_name(docs, n) for n in ("row", "cut_source", "cut", "copy"))
     rows = numbered(docs, row)
-    planned = plan(rows, row, word_count(F.col(f"`{text}`")), source, order=text, **options)
-    planned = planned.where("taken > 0").select(F.col(row), F.struct("taken", "size").alias(taken))
-    copies = F.sequence(F.lit(1), F.ceil(F.col(taken)["taken"] / F.col(taken)["size"]).cast("int"))
-    repeated = rows.join(planned, row).withColumn(times, F.explode(copies))
-    left = (F.col(taken)["taken"] - (F.col(times) - 1) * F.col(taken)["size"]).cast("int")
-    first = F.array_join(F.slice(F.regexp_extract_all(F.col(f"`{text}`"), F.lit(f"{SPACE_CLASS}*{WORD}"), F.lit(0)), F.lit(1), left), "")
-    cut = F.when(left >= F.col(taken)["size"], F.col(f"`{text}`")).otherwise(first)
-    return repeated.withColumn(text, cut).select(*(f"`{c}`" for c in docs.columns))
+    planned = plan(rows, row, word_count(F.col(f"`{text}`")), source, order=text, seed=seed, **options)
+    # The last document of each source's fractional repetition, and its number of words there if not all.
+    extra = F.col("taken") - F.col("whole") * F.col("size")
+    last = F.struct(F.struct("bucket", "ord", F.col(row).alias("row")).alias("place"), F.when(extra < F.col("size"), extra).alias("words"))
+    cuts = saved(planned.groupBy("source").agg(F.max("whole").alias("whole"), F.max(F.when(extra > 0, last)).alias("last")), "mix-cuts")
+    cuts = cuts.select(F.col("source").alias(name), F.struct("whole", "last").alias(cut))
+    if cuts.count() <= BROADCAST_ROWS:
+        cuts = F.broadcast(cuts)
+
+    order, value = random_place(text, seed), F.col(f"`{text}`")
+    place = F.struct(F.pmod(order, F.lit(BUCKETS)).alias("bucket"), order.alias("ord"), F.col(row).alias("row"))
+    whole, end = F.col(cut)["whole"].cast("int"), F.col(cut)["last"]
+    times = whole + F.when(place <= end["place"], 1).otherwise(0)
+    filled = rows.where(F.btrim(value, F.lit(SPACES)) != "").join(cuts, F.col(f"`{source}`").eqNullSafe(F.col(name)))
+    repeated = filled.withColumn(copy, F.explode(F.transform(F.array_repeat(F.lit(0), times), lambda _, i: i)))
+    first = F.array_join(F.slice(F.regexp_extract_all(value, F.lit(f"{SPACE_CLASS}*{WORD}"), F.lit(0)), F.lit(1), end["words"].cast("int")), "")
+    in_part = (F.col(copy) == whole) & (place == end["place"]) & end["words"].isNotNull()
+    return repeated.withColumn(text, F.when(in_part, first).otherwise(value)).select(*(f"`{c}`" for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
