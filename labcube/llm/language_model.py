@@ -24,6 +24,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,34 +35,34 @@ from labcube.llm.common import read_table, saved
 
 OWN_CLASS, ENDINGS = 160, 95
 # The end of a text is a token and the first class.  It isn't a word, so no word is written like it.
-END = " "
+END = b" "
 CLASSES = 1 + OWN_CLASS + ENDINGS
 COMMON = 200_000
 
 SIZE, NOISE, BATCH, STEPS, RATE = 32, 20, 4096, 1500, 0.05
 
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-SPACES = {c: " " for c in (9, 10, 11, 12, 13)}
 
+def tokens(text: bytes | None) -> list[bytes]:
+    """The words of a text in UTF-8 with A-Z in lower case, and the end.
 
-def tokens(text: str | None) -> list[str]:
-    """The words of a text with A-Z in lower case, and the end."""
-    found = [w for w in (text or "").translate({**LOWER, **SPACES}).split(" ") if w]
+    On bytes, ``lower`` and ``split`` know ASCII letters and white space only.
+    """
+    found = (text or b"").lower().split()
     found.append(END)
     return found
 
 
-def ending_class(word: str) -> int:
-    return 1 + OWN_CLASS + zlib.crc32(word.rstrip(".,;:!?")[-2:].encode()) % ENDINGS
+def ending_class(word: bytes) -> int:
+    return 1 + OWN_CLASS + zlib.crc32(word.decode().rstrip(".,;:!?")[-2:].encode()) % ENDINGS
 
 
 class Classes(dict):
     """Word to class; words without a class of their own are worked out once and kept while there is room."""
 
-    def __init__(self, frequent: list[str]):
+    def __init__(self, frequent: list[bytes]):
         super().__init__({END: 0} | {w: i + 1 for i, w in enumerate(frequent)})
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         found = ending_class(word)
         if len(self) < 1_000_000:
             self[word] = found
@@ -115,10 +116,10 @@ def train(counts: np.ndarray, seed: int = 3) -> np.ndarray:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all texts, the end included.  Tasks count before anything is shuffled."""
+    """``word, n`` over all texts in UTF-8, the end included.  Tasks count before anything is shuffled."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[str] = Counter()
-        pack = lambda: pa.RecordBatch.from_arrays([pa.array([*held], pa.string()), pa.array([*held.values()], pa.int64())], ["word", "n"])
+        held: Counter[bytes] = Counter()
+        pack = lambda: pa.RecordBatch.from_arrays([pa.array([*held], pa.binary()), pa.array([*held.values()], pa.int64())], ["word", "n"])
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 held.update(tokens(text))
@@ -127,16 +128,17 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 held.clear()
         yield pack()
 
-    return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def class_runs(texts: DataFrame, frequent: list[str]) -> np.ndarray:
+def class_runs(texts: DataFrame, frequent: list[bytes]) -> np.ndarray:
     """How often each run of three classes occurs; a text begins after two ends."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, total = Classes(frequent), np.zeros(CLASSES**3, np.int64)
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                c = np.fromiter(map(classes.__getitem__, tokens(text)), np.int64)
+                found = tokens(text)
+                c = np.fromiter(map(classes.__getitem__, found), np.int64, len(found))
                 before = np.concatenate([[0, 0], c])
                 np.add.at(total, (before[:-2] * CLASSES + before[1:-1]) * CLASSES + c, 1)
         seen = np.flatnonzero(total)
@@ -158,11 +160,11 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     to each count; ``n_known`` counts the tokens that occur in training texts.  Repeated rows are scored
     each on its own.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    docs = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     texts = docs.where(~F.col("held_out"))
     counts = saved(word_counts(texts), "word-counts")
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    top = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
     common = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
     frequent = [*common][:OWN_CLASS]
 
@@ -176,33 +178,37 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         sizes[c] += size
     # The table for all pairs of classes has a fixed size of 4 * CLASSES^3 bytes.
     shared = docs.sparkSession.sparkContext.broadcast((common, frequent, np.log10(sizes), train(class_runs(texts, frequent)) / np.log(10)))
-    n_end = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    n_end = counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
     def first_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """All that doesn't need the counts of rarer words, and those words."""
         common, frequent, log_size, table = shared.value
         classes = Classes(frequent)
-        seen = {w: float(np.log10(n + 1)) for w, n in common.items()} | {END: float(np.log10(n_end + 1))}
+        places = {END: 0} | {w: i for i, w in enumerate(common, 1)}
+        # Rarer words have place -1, the last entry, which adds nothing.
+        seen = np.append(np.log10(np.array([n_end, *common.values()]) + 1.0), 0.0)
+        class_at = np.array([*map(classes.__getitem__, places), 0])
         for batch in batches:
             known, within, between, n_tokens, rare = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = tokens(text)
-                c = np.fromiter(map(classes.__getitem__, found), np.int64)
+                at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
+                c, others = class_at[at], np.flatnonzero(at < 0)
+                rest = [found[i] for i in others]
+                c[others] = [classes[w] for w in rest]
                 before = np.concatenate([[0, 0], c])
-                logs = [seen.get(w) for w in found]
-                rest = Counter(w for w, x in zip(found, logs) if x is None)
                 n_tokens.append(len(found))
-                known.append(len(found) - rest.total() - (n_end == 0))
-                within.append(sum(x for x in logs if x is not None))
+                known.append(len(found) - len(rest) - (n_end == 0))
+                within.append(float(seen[at].sum()))
                 between.append(float(table[before[:-2], before[1:-1], c].sum(dtype=np.float64) - log_size[c].sum()))
-                rare.append([*rest.items()])
+                rare.append([*Counter(rest).items()])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("held_out"), pa.array(n_tokens, pa.int64()), pa.array(known, pa.int64()),
-                pa.array(within, pa.float64()), pa.array(between, pa.float64()), pa.array(rare, pa.map_(pa.string(), pa.int64())),
+                pa.array(within, pa.float64()), pa.array(between, pa.float64()), pa.array(rare, pa.map_(pa.binary(), pa.int64())),
             ], ["doc_id", "held_out", "n_tokens", "known", "within", "between", "rare"])
 
     begun = saved(docs.mapInArrow(
-        first_part, "doc_id long, held_out boolean, n_tokens long, known long, within double, between double, rare map<string,long>",
+        first_part, "doc_id long, held_out boolean, n_tokens long, known long, within double, between double, rare map<binary,long>",
     ).withColumn("row", F.monotonically_increasing_id()), "scores-begun")
     rare = begun.select("row", F.explode("rare").alias("word", "times")).join(counts, "word").groupBy("row").agg(
         F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs"))
