@@ -19,6 +19,7 @@ _schemas_ddl = {
         "programstageinstanceid BIGINT, dataelementid BIGINT, value STRING, "
         "created TIMESTAMP_NTZ, storedby STRING"
     ),
+    "eventpatient": "programstageinstanceid BIGINT, patientid BIGINT",
     "dataelement": (
         "dataelementid BIGINT, uid STRING, code STRING, name STRING, categorycomboid BIGINT, "
         "attributevalueids ARRAY<BIGINT>"
