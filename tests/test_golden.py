@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -243,6 +243,25 @@ def test_incremental_publish_records_cutoff(spark, t):
     assert (cutoff.since, cutoff.next_since) == (datetime(2020, 1, 1), incremental.latest_change(t))
 
 
+def test_stopped_incremental_run_leaves_no_cutoff(spark, t, monkeypatch):
+    state = tempfile.mkdtemp(prefix="labcube-stopped-")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    def stopped_run(day, **since):
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(incremental.publish, "publish_counts", stop)
+            incremental.incremental_publish(t, state, CONFIG, golden.RUN_TS + timedelta(days=day), **since)
+
+    stopped_run(0, since=datetime(2020, 1, 1))
+    stopped_run(1)
+    incremental.incremental_publish(t, state, CONFIG, golden.RUN_TS + timedelta(days=2), since=datetime(2020, 2, 1))
+    stopped_run(3)
+    used = [c["since"] for c in incremental.recorded_cutoffs(spark, state)]
+    assert used == [datetime(2020, 1, 1), incremental.DEFAULT_SINCE, datetime(2020, 2, 1), incremental.latest_change(t)]
+
+
 def test_resistance_share_by_cell(spark, t):
     got = sorted(
         (r.deid, r.startdate, r.antibiotic, tuple(r.other_optionids), r.tested, r.resistant, r.share)
