@@ -122,10 +122,20 @@ def merged_tables(tables: Tables, attempts: list[str], cfg: Config) -> Published
     return _read(tables, attempts, True, 0, cfg)
 
 
+def published_by(tables: Tables, attempt: str, cfg: Config = DEFAULT_CONFIG) -> Published:
+    """The tables as a committed attempt left them."""
+    return _read(tables, [attempt], False, 0, cfg)
+
+
 def publish_counts(
     tables: Tables, counts: DataFrame, run_dir: str, cfg: Config = DEFAULT_CONFIG, run_ts: datetime | None = None,
+    after: str | None = None,
 ) -> Published:
-    """Merge report rows (with Monthly-only period ids) into the aggregate table as a new snapshot."""
+    """Merge report rows (with Monthly-only period ids) into the aggregate table as a new snapshot.
+
+    Where ``tables`` holds what an earlier attempt left, ``after`` names that attempt.  Its periods
+    are written again, so that this snapshot can be read without it.
+    """
     spark = tables.spark
     run_ts = run_timestamp(spark, run_ts)
     folder = RunFolder(spark, run_dir)
@@ -145,7 +155,10 @@ def publish_counts(
     period.write.parquet(os.path.join(attempt, "period"))
     period = spark.read.schema(SCHEMAS["period"]).parquet(os.path.join(attempt, "period"))
     resolved = pub.resolve_staged(staged, period, tables.periodtype, cfg)
-    touched = bounded_broadcast(resolved.select("periodid").distinct(), cfg.max_broadcast_rows)
+    periods = resolved.select("periodid")
+    if after:
+        periods = periods.unionByName(spark.read.parquet(os.path.join(after, "merge")).select("periodid"))
+    touched = bounded_broadcast(periods.distinct(), cfg.max_broadcast_rows)
     stored = tables.datavalue.join(touched, "periodid", "left_semi")
     pub.merge_frame(stored, resolved, cfg, run_ts).write.parquet(os.path.join(attempt, "merge"))
     staged.unpersist()

@@ -7,6 +7,7 @@ import tempfile
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 import golden
 from labcube.config import DEFAULT_CONFIG
@@ -262,6 +263,32 @@ def test_stopped_incremental_run_leaves_no_cutoff(spark, t, monkeypatch):
     assert used == [datetime(2020, 1, 1), incremental.DEFAULT_SINCE, datetime(2020, 2, 1), incremental.latest_change(t)]
 
 
+def _in_steps(spark, state, reloaded=()):
+    """Three runs, each with the events of one more month; their names sort against their order."""
+    events = dict(golden.EVENTS) | {8: (datetime(2020, 3, 4), "ECO", "BLOOD", "ICU", "Resistant", None)}
+    entered = F.element_at(F.create_map(*map(F.lit, (2, "2025-01-01", 3, "2025-02-01", 1, "2025-03-01"))), F.month("executiondate"))
+    for key, months in (("-c", {2}), ("-b", {2, 3}), ("-a", {1, 2, 3})):
+        t = golden.tables(spark, events={e: row for e, row in events.items() if row[0].month in months})
+        psi = t.programstageinstance.withColumn("created", entered.cast("timestamp_ntz"))
+        anew = {"stored_key": key} if key in reloaded else {}
+        out, _ = incremental.incremental_publish(
+            t.replace(programstageinstance=psi), state, CONFIG, golden.RUN_TS, run_key=key, **anew)
+    return out, golden.tables(spark, events=events)
+
+
+@pytest.mark.parametrize("reloaded", [(), ("-a",)])
+def test_incremental_runs_in_a_row_equal_one_publish(spark, reloaded):
+    out, t = _in_steps(spark, _run_dir(), reloaded)
+    once = publish.publish_report(t, "organism_sample_result_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
+
+    def by_month(published):
+        month = {r.periodid: r.startdate for r in published.period.collect()}
+        assert len(month) == published.period.count() == len(set(month.values()))
+        return {(k[0], month[k[1]], *k[2:]): v for k, v in rows_by_key(published.datavalue).items()}
+
+    assert by_month(out) == by_month(once)
+
+
 def test_resistance_share_by_cell(spark, t):
     got = sorted(
         (r.deid, r.startdate, r.antibiotic, tuple(r.other_optionids), r.tested, r.resistant, r.share)
