@@ -85,6 +85,7 @@ def tables(spark, events=None, periods=None, datavalue=None, elements=None) -> T
     frames = {
         "programstageinstance": psi,
         "trackedentitydatavalue": tedv,
+        "eventpatient": [],
         "dataelement": DATAELEMENT if elements is None else elements,
         "dataelementgroup": GROUPS,
         "attribute": ATTRIBUTES,
