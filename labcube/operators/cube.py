@@ -409,21 +409,25 @@ def cube_cells(
     )
 
 
+def month_counts(tables: Tables, cfg: Config, spec: CubeSpec, lookups: CubeLookups | None = None) -> DataFrame:
+    """Counts per target, site, month and cell, without periods."""
+    return cube_cells(tables, cfg, spec, lookups).groupBy(
+        "deid", "sourceid", "startdate", "enddate", "categoryoptioncomboid").agg(F.sum("weight").cast("bigint").alias("value"))
+
+
 def cell_counts(
     tables: Tables, cfg: Config, spec: CubeSpec, monthly_periods_only: bool = False,
     lookups: CubeLookups | None = None,
 ) -> DataFrame:
     """Monthly counts per target, site and cell (the report schema)."""
     lookups = lookups or build_cube_lookups(tables, cfg, spec, monthly_periods_only)
-    cells = cube_cells(tables, cfg, spec, lookups)
-    counts = cells.groupBy("deid", "sourceid", "startdate", "enddate", "categoryoptioncomboid").agg(
-        F.sum("weight").alias("value")
-    )
-    with_period = attach_periods(counts, lookups.periods)
-    return with_period.select(
-        "deid", "sourceid", "startdate", "enddate", "periodid", "categoryoptioncomboid",
-        F.col("value").cast("bigint").alias("value"),
-    )
+    return with_periods(month_counts(tables, cfg, spec, lookups), lookups.periods)
+
+
+def with_periods(counts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Monthly counts in the report schema."""
+    return attach_periods(counts, periods).select(
+        "deid", "sourceid", "startdate", "enddate", "periodid", "categoryoptioncomboid", "value")
 
 
 # ---------------------------------------------------------------- event level

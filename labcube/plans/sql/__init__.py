@@ -3,16 +3,18 @@
 Each file states what one job returns in plain relational form (cells matched
 by list containment, no early aggregation), over tables registered as views
 under their own names.  Tests run it with DuckDB and compare the job's output
-with it row for row.
+with it row for row.  ``{name}`` in a file stands for the text of ``name.sql``.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda found: reference_sql(found[1]), text)
 
 
 def available() -> list[str]:
