@@ -252,7 +252,7 @@ def test_stopped_incremental_run_leaves_no_cutoff(spark, t, monkeypatch):
 
     def stopped_run(day, **since):
         with monkeypatch.context() as m, pytest.raises(RuntimeError):
-            m.setattr(incremental.publish, "publish_counts", stop)
+            m.setattr(incremental, "merge_months", stop)
             incremental.incremental_publish(t, state, CONFIG, golden.RUN_TS + timedelta(days=day), **since)
 
     stopped_run(0, since=datetime(2020, 1, 1))
@@ -289,6 +289,33 @@ def test_incremental_runs_in_a_row_equal_one_publish(spark, reloaded):
     assert by_month(out) == by_month(once)
 
 
+def test_incremental_run_without_new_rows_writes_no_period(spark, t):
+    state = _run_dir()
+    first, _ = incremental.incremental_publish(t, state, CONFIG, golden.RUN_TS, first_since=None)
+    assert {d for d in os.listdir(os.path.join(first.path, "merge")) if d.startswith("of=")} == {"of=900", "of=901"}
+    again, recounted = incremental.incremental_publish(t, state, CONFIG, golden.RUN_TS + timedelta(days=1))
+    assert again.path != first.path and recounted.isEmpty()
+    assert not [d for d in os.listdir(os.path.join(again.path, "merge")) if d.startswith("of=")]
+    assert rows_by_key(again.datavalue) == rows_by_key(first.datavalue)
+    # One late row for January: February keeps the folder of the first run.
+    late = spark.createDataFrame([(4, 3, "ICU", datetime(2021, 1, 1), "lab")], t.trackedentitydatavalue.schema)
+    more = t.replace(trackedentitydatavalue=t.trackedentitydatavalue.unionByName(late))
+    third, recounted = incremental.incremental_publish(more, state, CONFIG, golden.RUN_TS + timedelta(days=2))
+    assert [d for d in os.listdir(os.path.join(third.path, "merge")) if d.startswith("of=")] == ["of=900"]
+    assert cells(recounted) == [(11, *JAN, 621, 3), (11, *JAN, 623, 1)]
+    once = publish.publish_report(more, "organism_sample_result_ward_counts", _run_dir(), CONFIG, golden.RUN_TS)
+    values = lambda df: {k: v[0] for k, v in rows_by_key(df).items()}
+    assert values(third.datavalue) == values(once.datavalue)
+
+
+def test_incremental_publish_fails_on_repeated_key_without_writing(spark):
+    t = golden.tables(spark, periods=golden.PERIODS + [(905, 3, date(2020, 1, 1), date(2020, 1, 31))])
+    state = _run_dir()
+    with pytest.raises(RepeatedStagedKey):
+        incremental.incremental_publish(t, state, CONFIG, golden.RUN_TS, first_since=None)
+    assert not os.path.exists(os.path.join(state, "runs"))
+
+
 def test_resistance_share_by_cell(spark, t):
     got = sorted(
         (r.deid, r.startdate, r.antibiotic, tuple(r.other_optionids), r.tested, r.resistant, r.share)
