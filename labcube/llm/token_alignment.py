@@ -33,6 +33,9 @@ from labcube.llm.common import read_table, saved
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A unit begins with a space and goes on over further spaces only where white space stands before them.
 UNIT = re.compile(r" [^ ]*(?:(?<=[\s᠎]) [^ ]*)*")
+ENDS_OPEN = re.compile(r"[\s᠎]\Z").search
+# Units that are encoded together.
+PACK = 200
 # A process forgets its units beyond this many characters or units; texts are cut about this many characters at a time.
 MEMORY, UNITS, CHARACTERS = 30_000_000, 400_000, 2_000_000
 # Id pairs that are sent to all tasks at most; the links of rarer pairs are joined by a shuffle.
@@ -91,10 +94,13 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         written = {c: b for b, c in enumerate(byte_characters())}
         ids = self.a.get_vocab(with_added_tokens=False)
-        self.a_bytes = {i: bytes(written[c] for c in token) for token, i in ids.items()}
+        self.a_bytes = [bytes(written[c] for c in token) for token in sorted(ids, key=ids.get)]
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self.b.id_to_piece, range(len(self.b))))]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, found)]) for found in (self.a_bytes, self.b_bytes))
+        self.written = [*map(str, range(max(len(self.a_bytes), len(self.b_bytes))))]
+        self.space = [self.b.piece_to_id("▁")]
         if any(re.search("[^▁]▁", self.b.id_to_piece(i)) for i in range(len(self.b))):
             raise ValueError("pieces go on over a space, so texts can't be cut there")
         self.forget()
@@ -105,41 +111,51 @@ class Aligner:
         self.counts = np.zeros((0, 4), np.int64)
         self.good, self.pairs = np.zeros(0, bool), np.zeros(0, np.int64)
 
-    def learn(self, units: list[str]) -> None:
-        """Aligns new units, all in one run of tokens."""
-        a_ids = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
+    def learn(self, packs: list[list[str]]) -> None:
+        """Aligns new units.  Those of a pack are encoded as one text, which gives the same tokens in less time."""
+        texts = ["".join(p) for p in packs]
+        a_ids = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         # The library adds the first space itself, though not to an empty text.
-        space = [self.b.piece_to_id("▁")]
-        b_ids = [ids or space for ids in self.b.encode([u[1:] for u in units], num_threads=1)]
-        good = np.array([
-            b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == u.encode()
-            for u, a, b in zip(units, a_ids, b_ids)], bool)
-        a_ids, b_ids = ([i if ok else [] for i, ok in zip(ids, good)] for ids in (a_ids, b_ids))
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
-        a_ends = np.cumsum(np.fromiter((len(self.a_bytes[i]) for i in a), np.int64, len(a)))
-        b_ends = np.cumsum(np.fromiter((len(self.b_bytes[i]) for i in b), np.int64, len(b)))
+        b_ids = [ids or self.space for ids in self.b.encode([t[1:] for t in texts], num_threads=1)]
+        whole = lambda ids, table: b"".join(map(table.__getitem__, ids))
+        good = [whole(a, self.a_bytes) == whole(b, self.b_bytes) == t.encode() for t, a, b in zip(texts, a_ids, b_ids)]
+        kept = lambda found: [*chain.from_iterable(x for x, ok in zip(found, good) if ok)]
+        units, a, b = kept(packs), np.array(kept(a_ids), np.int64), np.array(kept(b_ids), np.int64)
+        self.remember(units, a, b)
+        single = []
+        for pack, ok in zip(packs, good):
+            if not ok and len(pack) > 1:
+                single += [[u] for u in pack]
+            elif not ok:
+                self.keep(pack, np.zeros((1, 4), np.int64), [""], np.zeros(0, np.int64), False)
+        if single:
+            self.learn(single)
+
+    def remember(self, units: list[str], a: np.ndarray, b: np.ndarray) -> None:
+        """Aligns the tokens of units that follow one another."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         a_last, b_last = group_ends(a_ends, b_ends)
         i, j = overlaps(a_ends, b_ends)
-
-        n_a, n_b = (np.array([len(ids) for ids in found], np.int64) for found in (a_ids, b_ids))
-        unit = np.repeat(np.arange(len(units)), n_a)
-        per_unit = lambda places: np.bincount(unit[places], minlength=len(units))
         terminal = np.unique(a_last)
-        counts = np.stack([n_a, n_b, per_unit(terminal), per_unit(i)], 1)
-        a_cuts, b_cuts = np.searchsorted(a_last, terminal, "right"), np.searchsorted(b_last, terminal, "right")
-        a_text, b_text = [*map(str, a.tolist())], [*map(str, b.tolist())]
-        written, done = [], (0, 0)
-        for cut in zip(a_cuts.tolist(), b_cuts.tolist()):
-            written.append(f"{','.join(a_text[done[0]:cut[0]])}|{','.join(b_text[done[1]:cut[1]])}")
-            done = cut
-        ends = np.cumsum(counts[:, 2]).tolist()
 
+        ends = np.cumsum(np.fromiter((len(u.encode()) for u in units), np.int64, len(units)))
+        upto = np.stack([np.searchsorted(e, ends, "right") for e in (a_ends, b_ends, a_ends[terminal], a_ends[i])], 1)
+        counts = np.diff(upto, axis=0, prepend=np.zeros((1, 4), np.int64))
+        a_text, b_text = ([*map(self.written.__getitem__, ids.tolist())] for ids in (a, b))
+        written, x, y = [], 0, 0
+        for p, q in zip((terminal + 1).tolist(), np.searchsorted(b_last, terminal, "right").tolist()):
+            written.append(f"{','.join(a_text[x:p])}|{','.join(b_text[y:q])}")
+            x, y = p, q
+        cuts = upto[:, 2].tolist()
+        self.keep(units, counts, [";".join(written[x:y]) for x, y in zip([0, *cuts], cuts)], a[i] * len(self.b_bytes) + b[j], True)
+
+    def keep(self, units: list[str], counts: np.ndarray, groups: list[str], pairs: np.ndarray, good: bool) -> None:
         self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
         self.size += sum(map(len, units))
-        self.groups += [";".join(written[x:y]) for x, y in zip([0, *ends], ends)]
+        self.groups += groups
         self.counts = np.concatenate([self.counts, counts])
-        self.good = np.concatenate([self.good, good])
-        self.pairs = np.concatenate([self.pairs, a[i] * len(self.b) + b[j]])
+        self.good = np.concatenate([self.good, np.full(len(units), good)])
+        self.pairs = np.concatenate([self.pairs, pairs])
 
     def align(self, texts: list[str]) -> Texts:
         """Null and empty texts have no tokens, nor have texts that either tokenizer doesn't give back byte for byte."""
@@ -148,7 +164,9 @@ class Aligner:
             self.forget()
         new = set().union(*cut) - self.known.keys()
         if new:
-            self.learn([*new])
+            # Only units that end in a visible character may be followed by another one.
+            closed = [u for u in new if not ENDS_OPEN(u)]
+            self.learn([[u] for u in new if ENDS_OPEN(u)] + [closed[i : i + PACK] for i in range(0, len(closed), PACK)])
         sizes = np.array([len(units) for units in cut], np.int64)
         text = np.repeat(np.arange(len(texts)), sizes)
         places = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, len(text))
@@ -162,7 +180,7 @@ class Aligner:
         counts = np.stack([np.bincount(text, c, len(texts)) for c in self.counts[places].T], 1).astype(np.int64)
         n = self.counts[:, 3]
         pairs = self.pairs[runs((np.cumsum(n) - n)[places], n[places])]
-        span = len(self.a_bytes) * len(self.b)
+        span = len(self.a_bytes) * len(self.b_bytes)
         found, times = np.unique(np.repeat(text, n[places]) * span + pairs, return_counts=True)
         return Texts(counts, groups, found // span, found % span, times)
 
