@@ -2,8 +2,8 @@
 
 The vectors are dealt evenly to blocks, and each block becomes an M-tree: a
 tree of pages whose entries keep a centre, a covering radius and the distance
-to the centre of the page above.  A query visits pages best first, by the
-highest score that their radius allows, and stops when no page can beat its
+to the centre of the page above.  Queries visit pages best first, by the
+highest score that their radius allows, and leave out pages that can't beat their
 k-th result.  The stored distances often show by the triangle inequality
 alone that an entry can't matter, without computing its distance.
 
@@ -12,8 +12,8 @@ M-trees need a metric and an inner product isn't one.  With one more component
 same length, and the nearest in Euclidean distance are those with the highest
 inner product.
 
-Queries travel in blocks.  Each block meets each tree once, which returns at
-most k rows per query, and the best of those are the result.
+Queries go through a tree together: a page is compared with all queries that still need it by one matrix
+product.  Each tree returns at most k rows per query, and the best of those are the result.
 """
 
 from __future__ import annotations
@@ -33,9 +33,18 @@ from labcube.llm.common import read_table, saved
 
 TREE_ROWS = 8192
 PAGE = 128
-QUERY_BLOCK = 256
+# Queries that go through a tree together.
+QUERY_BLOCK = 1024
+# Tasks that the meetings of trees and query blocks are dealt to at most.
+MOST_TASKS = 20_000
 # Distances are floating-point numbers: bounds give way by this share so that no tie is lost.
-SLACK = 1e-9
+SLACK = 1e-6
+
+
+def _exact_type(vectors: np.ndarray, others: np.ndarray) -> type:
+    """The fastest type in which inner products of integer vectors are exact."""
+    largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(others).max(initial=0)) * max(1, vectors.shape[1])
+    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
 
 
 class MTree:
@@ -43,18 +52,21 @@ class MTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        points = vectors.astype(np.float64)
-        squares = (points**2).sum(1)
+        squares = (vectors.astype(np.float64) ** 2).sum(1)
         self.top = float(squares.max())
-        self.points = np.column_stack([points, np.sqrt(np.maximum(self.top - squares, 0))])
-        self.largest = float(np.abs(points).max(initial=0))
+        self.points = np.column_stack([vectors, np.sqrt(np.maximum(self.top - squares, 0))])
         self.root = self._page(np.arange(len(ids)), self.points.mean(0), np.random.default_rng(len(ids)))
 
+    def __getstate__(self) -> dict:
+        """Searching needs no points, and the vectors in the smallest type that holds them."""
+        small = self.vectors.astype(np.result_type(*map(np.min_scalar_type, (self.vectors.min(initial=0), self.vectors.max(initial=0)))))
+        return {**self.__dict__, "points": None, "vectors": small}
+
     def _page(self, rows: np.ndarray, centre: np.ndarray, random: np.random.Generator) -> dict:
         """A page with the rows below it; to_centre holds each entry's distance to the page's centre."""
         distance = np.sqrt(((self.points[rows] - centre) ** 2).sum(1))
         if len(rows) <= PAGE:
-            return {"rows": rows, "to_centre": distance}
+            return {"rows": rows, "to_centre": distance, "centre": centre}
         seeds = self.points[random.choice(rows, min(PAGE, math.ceil(2 * len(rows) / PAGE)), replace=False)]
         nearest = (-2 * self.points[rows] @ seeds.T + (seeds**2).sum(1)).argmin(1)
         groups = [rows[nearest == i] for i in range(len(seeds))]
@@ -66,45 +78,76 @@ class MTree:
         return {"centres": centres, "radii": radii, "to_centre": np.sqrt(((centres - centre) ** 2).sum(1)), "centre": centre,
                 "below": [self._page(g, c, random) for g, c in zip(groups, centres)]}
 
-    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Exact inner products: in floating point while that is exact, else in integers."""
-        if self.largest * float(np.abs(query).max(initial=0)) * max(1, len(query)) < 2**53:
-            return (self.points[rows, :-1] @ query.astype(np.float64)).astype(np.int64)
-        return self.vectors[rows] @ query
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows other than the query's own, ties to the smaller id."""
-        point = np.append(query.astype(np.float64), 0.0)
-        length = float(point @ point) + self.top
-        ids, scores, reach = np.empty(0, np.int64), np.empty(0, np.int64), math.inf
-        root = self.root
-        start = float(np.sqrt(((root["centre"] - point) ** 2).sum())) if "centre" in root else 0.0
-        queue, n = [(0.0, 0, start, root)], 1
-        while queue and queue[0][0] <= reach:
-            _, _, at, page = heapq.heappop(queue)
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> "Best":
+        """The k best rows for each query other than its own, ties to the smaller id."""
+        exact = _exact_type(self.vectors, queries)
+        vectors, wanted = self.vectors.astype(exact), queries.astype(exact)
+        points = np.column_stack([queries.astype(np.float64), np.zeros(len(queries))])
+        squares = (points**2).sum(1)
+        best = Best(len(queries), k, squares + self.top)
+
+        def distances(who: np.ndarray, centres: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.maximum(squares[who, None] - 2 * points[who] @ centres.T + (centres**2).sum(1), 0))
+
+        everyone = np.arange(len(queries))
+        at = distances(everyone, self.root["centre"][None])[:, 0]
+        queue, n = [(0.0, 0, self.root, everyone, at, np.zeros(len(queries)))], 1
+        while queue:
+            _, _, page, who, at, least = heapq.heappop(queue)
+            open_still = least <= best.reach[who]
+            who, at = who[open_still], at[open_still]
+            if not len(who):
+                continue
+            reach = best.reach[who]
             if "rows" in page:
-                rows = page["rows"]
-                if reach < math.inf:
-                    rows = rows[np.abs(page["to_centre"] - at) <= reach] if at else rows
-                found = self.scores(rows, query)
-                keep = self.ids[rows] != query_id
-                if len(scores) == k:
-                    keep &= found >= scores[-1]
-                if not keep.any():
-                    continue
-                ids, scores = np.concatenate([ids, self.ids[rows][keep]]), np.concatenate([scores, found[keep]])
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-                if len(scores) == k:
-                    reach = math.sqrt(max(0.0, length - 2.0 * float(scores[-1])) + SLACK * length)
+                rows = page["rows"][(page["to_centre"] >= (at - reach).min()) & (page["to_centre"] <= (at + reach).max())]
+                scores = wanted[who] @ vectors[rows].T
+                q, row = np.nonzero(scores >= best.last[who, None])
+                other = self.ids[rows[row]] != query_ids[who[q]]
+                q, row = q[other], row[other]
+                best.add(who[q], self.ids[rows[row]], scores[q, row].astype(np.int64))
                 continue
-            near = np.flatnonzero(np.abs(page["to_centre"] - at) - page["radii"] <= reach)
-            distance = np.sqrt(((page["centres"][near] - point) ** 2).sum(1))
-            for i, d, least in zip(near, distance, np.maximum(distance - page["radii"][near], 0)):
-                if least <= reach:
-                    heapq.heappush(queue, (float(least), n, float(d), page["below"][i]))
+            near = np.flatnonzero((np.abs(page["to_centre"] - at[:, None]) - page["radii"] <= reach[:, None]).any(0))
+            distance = distances(who, page["centres"][near])
+            lowest = np.maximum(distance - page["radii"][near], 0)
+            for j, i in enumerate(near):
+                some = lowest[:, j] <= reach
+                if some.any():
+                    heapq.heappush(queue, (float(lowest[some, j].mean()), n, page["below"][i], who[some], distance[some, j], lowest[some, j]))
                     n += 1
-        return ids, scores
+        best.settle()
+        return best
+
+
+class Best:
+    """The best results so far of several queries, and how far each must still look."""
+
+    def __init__(self, n: int, k: int, lengths: np.ndarray):
+        self.k, self.lengths = k, lengths
+        # The k-th score of each query, and the distance at which a row could equal it.
+        self.last, self.reach = np.full(n, -math.inf), np.full(n, math.inf)
+        self.found = [np.empty(0, np.int64)] * 3
+        self.new: list[tuple[np.ndarray, ...]] = []
+        self.waiting = 0
+
+    def add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        self.new.append((query, ids, scores))
+        self.waiting += len(ids)
+        if self.waiting > self.k * len(self.last):
+            self.settle()
+
+    def settle(self) -> None:
+        """Keeps the k best of each query, in order."""
+        query, ids, scores = (np.concatenate(c) for c in zip(self.found, *self.new))
+        order = np.lexsort((ids, -scores, query))
+        query, ids, scores = query[order], ids[order], scores[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = rank < self.k
+        full = rank == self.k - 1
+        self.last[query[full]] = scores[full]
+        far = np.maximum(self.lengths[query[full]] - 2.0 * scores[full], 0)
+        self.reach[query[full]] = np.sqrt(far) + SLACK * np.sqrt(self.lengths[query[full]])
+        self.found, self.new, self.waiting = [query[kept], ids[kept], scores[kept]], [], 0
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -134,7 +177,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """
     whole = vectors.where("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
     whole = saved(whole.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")), "vectors")
-    n_trees = max(1, math.ceil(whole.count() / TREE_ROWS))
+    queries = whole.where(is_query).distinct()
+    n_trees, n_blocks = max(1, math.ceil(whole.count() / TREE_ROWS)), max(1, math.ceil(queries.count() / QUERY_BLOCK))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (rows := _stacked(batches)) is not None:
@@ -142,30 +186,28 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             tree = pickle.dumps(MTree(rows["vec_id"].to_numpy(), vectors), 5)
             yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([tree], pa.binary())], ["tree", "pages"])
 
-    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (rows := _stacked(batches)) is not None:
-            for part in (rows.slice(i, QUERY_BLOCK).combine_chunks() for i in range(0, rows.num_rows, QUERY_BLOCK)):
-                packed = pickle.dumps((part["vec_id"].to_numpy(), _matrix(part["vector"].combine_chunks())), 5)
-                yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["queries"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pages, queries in zip(batch.column("pages"), batch.column("queries")):
-                tree: MTree = pickle.loads(pages.as_buffer())
-                ids, matrix = pickle.loads(queries.as_buffer())
-                width = max(matrix.shape[1], tree.vectors.shape[1])
-                if tree.vectors.shape[1] < width:
-                    tree = MTree(tree.ids, _padded(tree.vectors, width))
-                found = [tree.search(int(i), q, k) for i, q in zip(ids, _padded(matrix, width))]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(ids, [len(f[0]) for f in found])),
-                    pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found])),
-                ], ["query_id", "vec_id", "score"])
-
+    def search(trees: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [np.empty(0, np.int64)] * 3
+        if trees.num_rows and queries.num_rows:
+            tree: MTree = pickle.loads(trees["pages"][0].as_buffer())
+            ids, matrix = queries["vec_id"].to_numpy(), _matrix(queries["vector"].combine_chunks())
+            width = max(matrix.shape[1], tree.vectors.shape[1])
+            if tree.vectors.shape[1] < width:
+                tree = MTree(tree.ids, _padded(tree.vectors, width))
+            query, *rest = tree.search(ids, _padded(matrix, width), k).found
+            found = [ids[query], *rest]
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
+
+    def up_to(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    # Every block of queries meets every tree.  A partition number of our own keeps small but costly meetings in tasks of their own.
+    n_tasks, meeting = min(2 * n_trees * n_blocks, MOST_TASKS), ["tree", "block"]
     trees = saved(whole.repartition(n_trees).mapInArrow(build, "tree long, pages binary"), "m-trees")
-    blocks = whole.where(is_query).distinct().mapInArrow(block, "queries binary")
-    meetings = blocks.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_trees - 1).cast("long")))).join(trees, "tree")
-    found = meetings.select("pages", "queries").mapInArrow(search, "query_id long, vec_id long, score long")
+    left = trees.withColumn("block", up_to(n_blocks)).repartition(n_tasks, *meeting).groupBy(*meeting)
+    dealt = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))).withColumn("tree", up_to(n_trees))
+    right = dealt.repartition(n_tasks, *meeting).groupBy(*meeting)
+    found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
