@@ -29,13 +29,15 @@ from labcube.llm.common import read_table
 # Labelled pages that the model is fitted on at most, and their greatest length in characters.
 TRAINING_PAGES, TRAINING_LENGTH = 1000, 100_000
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*)>""", re.S)
+TAG = re.compile(r"(/?)([a-zA-Z][^\s/>]*)")
+# The rest of a tag.  A quotation may hold a ">", but only right after "=": other quotes are characters like any other.
+TAG_END = re.compile(r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 NAME_PART = re.compile(r"[A-Za-z][a-z]*")
 
 # Elements whose text is no text of the page.
-SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "head", "textarea", "select", "button", "object", "canvas", "math"}
+SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "head", "textarea", "select", "button", "canvas"}
 RAW = {"script", "style", "textarea", "title"}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 BLOCKS = {
@@ -69,11 +71,41 @@ class Page:
     linked: list[int] = field(default_factory=list)
 
 
+def markup(html: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start and end of each comment and tag, and for tags ``/`` or nothing, name and attributes.
+
+    The time grows with the length of the page alone: once a tag's quotations leave it open
+    to the end, quotes mean nothing on the rest of the page, and without a further ``>`` there are no more tags.
+    An unclosed comment goes on to the end.
+    """
+    at, quotes = html.find("<"), True
+    while at >= 0:
+        end = at + 1
+        if html.startswith("!--", end):
+            close = html.find("-->", at + 4)
+            end = close + 3 if close >= 0 else len(html)
+            yield at, end, "", "", ""
+        elif html.startswith(("!", "?"), end):
+            end = html.find(">", at) + 1
+            if not end:
+                return
+            yield at, end, "", "", ""
+        elif tag := TAG.match(html, end):
+            rest = TAG_END.match(html, tag.end()) if quotes else None
+            quotes = rest is not None
+            end = rest.end() if rest else html.find(">", at) + 1
+            if not end:
+                return
+            end = (yield at, end, tag[1], tag[2].lower(), html[tag.end() : end - 1]) or end
+        at = html.find("<", end)
+
+
 def parse(html: str) -> Page:
     """Reads a page, however its tags are closed; blocks end where one starts or ends, and at a line break."""
     page, held = Page(), []
     open_tags: list[tuple[str, int]] = []
-    at, links, skipped = 0, 0, 0
+    n_open: Counter[str] = Counter()
+    done, links, skipped = 0, 0, 0
 
     def start(tag: str, names: tuple[str, ...]) -> None:
         page.parent.append(node())
@@ -91,26 +123,35 @@ def parse(html: str) -> Page:
             page.letters[node()] += len(text)
         held.clear()
 
+    def hold(text: str) -> None:
+        if text and not skipped:
+            held.append(text)
+            if links:
+                page.linked[node()] += len(text)
+
+    def open_tag(tag: str, block: int) -> None:
+        nonlocal skipped
+        open_tags.append((tag, block))
+        n_open[tag] += 1
+        skipped += tag in SKIPPED
+
     def close(k: int) -> None:
         nonlocal skipped
         for tag, _ in open_tags[k:]:
+            n_open[tag] -= 1
             skipped -= tag in SKIPPED
         del open_tags[k:]
 
     start("html", ())
-    while at < len(html):
-        found = MARKUP.search(html, at)
-        text = html[at : found.start() if found else len(html)]
-        if text and not skipped:
-            held.append(text)
-            if links:
-                page.linked[node()] += len(text)
-        if not found:
+    tags, jump = markup(html), None
+    while True:
+        try:
+            begin, end, closing, tag, attributes = tags.send(jump)
+        except StopIteration:
             break
-        at = found.end()
-        if not found[2]:
-            continue
-        closing, tag = found[1], found[2].lower()
+        jump = None
+        hold(html[done:begin])
+        done = end
         if tag == "a":
             links = 0 if closing else 1
         elif tag in ("td", "th") and held:
@@ -119,37 +160,38 @@ def parse(html: str) -> Page:
             if tag in ("br", "hr"):
                 flush()
         elif tag in BLOCKS or tag in SKIPPED:
-            flush()
+            if tag in BLOCKS:  # icons and scripts stand within a line
+                flush()
             if closing:
-                k = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag), None)
-                if k is not None:
-                    close(k)
+                if n_open[tag]:
+                    close(next(k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag))
                 continue
-            if tag == "body":
-                close(next((k for k, (t, _) in enumerate(open_tags) if t == "head"), len(open_tags)))
+            if tag == "body" and n_open["head"]:
+                close(next(k for k, (t, _) in enumerate(open_tags) if t == "head"))
             if tag == "html":
                 continue
-            ends = CLOSES.get(tag, set())
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == "p" and tag in BLOCKS or open_tags[k][0] in ends:
-                    close(k)
-                    break
-                if open_tags[k][0] in HOLDERS:
-                    break
+            ends = CLOSES.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
+            if any(n_open[t] for t in ends):
+                for k in range(len(open_tags) - 1, -1, -1):
+                    if open_tags[k][0] in ends:
+                        close(k)
+                        break
+                    if open_tags[k][0] in HOLDERS:
+                        break
             if tag in RAW:
-                end = re.compile(f"</{tag}", re.I).search(html, at)
-                at = end.start() if end else len(html)
+                stop = re.compile(f"</{tag}", re.I).search(html, end)
+                done = jump = stop.start() if stop else len(html)
             if tag in SKIPPED:
-                open_tags.append((tag, node()))
-                skipped += 1
+                open_tag(tag, node())
                 continue
             names: tuple[str, ...] = ()
-            if found[3]:
-                names = tuple({p.lower() for v in NAMES.findall(found[3]) for p in NAME_PART.findall(" ".join(v))})
-                if HIDDEN.search(found[3]):
+            if attributes:
+                names = tuple({p.lower() for v in NAMES.findall(attributes) for p in NAME_PART.findall(" ".join(v))})
+                if HIDDEN.search(attributes):
                     names += ("hidden",)
             start(tag, names)
-            open_tags.append((tag, len(page.tag) - 1))
+            open_tag(tag, len(page.tag) - 1)
+    hold(html[done:])
     flush()
     return page
 
@@ -226,7 +268,7 @@ class Model:
         evidence = np.zeros((len(parent), 2))
         get = self.weights.get
         evidence[:, 1] = [sum(get(f, 0.0) for f in found) for p in pages for found in features(p)]
-        levels = [np.flatnonzero(depth == d) for d in range(depth.max() + 1)]
+        levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
         below, up = evidence.copy(), np.zeros_like(evidence)
         for rows in levels[:0:-1]:
             up[rows] = np.logaddexp(self.between[:, 0] + below[rows, :1], self.between[:, 1] + below[rows, 1:])
@@ -247,8 +289,13 @@ class Model:
 
 
 def fit(pages: DataFrame, html: str = "html") -> Model:
-    """A model from a seeded choice of up to ``TRAINING_PAGES`` marked pages."""
-    marked = pages.where(F.regexp_like(html, F.lit("(?i)<(article|main)[ >]")) & (F.length(html) <= TRAINING_LENGTH))
+    """A model from a seeded choice of up to ``TRAINING_PAGES`` marked pages.
+
+    Of a large table, only a share of the pages is looked at, chosen by hash, so that tasks send few of them.
+    """
+    share = min(1.0, 10 * TRAINING_PAGES / max(1, pages.count()))
+    looked_at = pages.where(F.pmod(F.xxhash64(html), F.lit(1 << 30)) < int(share * (1 << 30)))
+    marked = looked_at.where(F.regexp_like(html, F.lit("(?i)<(article|main)[ >]")) & (F.length(html) <= TRAINING_LENGTH))
     chosen = marked.select(F.col(html).alias("html")).orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES)
     return Model.trained([r["html"] for r in chosen.collect()])
 
