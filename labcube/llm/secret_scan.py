@@ -4,8 +4,8 @@ Three kinds are reported wherever they stand: assignments to a telling name
 (``assign``), access key identifiers (``access``) and long hexadecimal strings
 (``hex``).  A long random-looking string without a telling name (``key``) is only a
 weak candidate, since identifiers of harmless things look the same.  It is
-reported when the other parts of a credential stand within ``SCOPE`` characters
-of it: an access key identifier, or both an account name and an endpoint.
+reported when the other parts of a credential stand with at most ``SCOPE`` characters
+between: an access key identifier, or both an account name and an endpoint.
 
 Candidates and parts are linked by an interval join: parts are dealt to
 buckets of ``SCOPE`` characters and the two beside them, so a candidate meets
@@ -28,7 +28,7 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "key")
 
-WEAK_KEY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{32,128}={0,2}(?![A-Za-z0-9+/_=-])"
+WEAK_KEY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_-]{32,}+={0,2}(?![A-Za-z0-9+/_=-])"
 ACCOUNT = r"""(?i:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
 ENDPOINT = r"""[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]{4,}"""
 SCOPE = 300
@@ -70,14 +70,14 @@ def linked_keys(texts: DataFrame) -> DataFrame:
         text_key(text).alias("key"), spans(text, WEAK_KEY, "key").alias("weak"),
         F.concat(spans(text, ACCESS, "access"), spans(text, ACCOUNT, "account"), spans(text, ENDPOINT, "endpoint")).alias("parts"),
     ).dropDuplicates(["key"]), "secret-parts")
-    candidates = found.select("key", F.explode("weak").alias("span")).withColumn("bucket", F.floor(F.col("span.start") / SCOPE))
-    # A part longer than a scope counts by its start.
-    near = F.floor(F.col("part.start") / SCOPE)
-    parts = found.select("key", F.explode("parts").alias("part")).select("key", "part", F.explode(F.array(near - 1, near, near + 1)).alias("bucket"))
+    # A long span is dealt to every bucket that it covers, a part also to those beside them.
+    covered = lambda span, more: F.explode(F.sequence(F.floor(F.col(f"{span}.start") / SCOPE) - more, F.floor(F.col(f"{span}.end") / SCOPE) + more))
+    candidates = found.select("key", F.explode("weak").alias("span")).withColumn("bucket", covered("span", 0))
+    parts = found.select("key", F.explode("parts").alias("part")).withColumn("bucket", covered("part", 1))
     has = lambda kind: F.max(F.col("part.kind") == kind)
     return (
         candidates.join(parts, ["key", "bucket"])
-        .where(F.abs(F.col("part.start") - F.col("span.start")) <= SCOPE)
+        .where((F.col("part.start") - F.col("span.end") <= SCOPE) & (F.col("span.start") - F.col("part.end") <= SCOPE))
         .groupBy("key", "span").agg(has("access").alias("access"), (has("account") & has("endpoint")).alias("login"))
         .where("access or login")
         .groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("linked"))
