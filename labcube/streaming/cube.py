@@ -2,19 +2,19 @@
 
 Events and value rows arrive as two streams, in any order and with any delay
 between an event and its values.  Both are unioned into one stream so that a
-single ``foreachBatch`` owns the state, and each micro-batch:
-
-1. stores its events and value rows as part of the accumulated state,
-2. finds the site-months it touches - those of its events, and those of the
-   already known events its value rows belong to (a value whose event has not
-   arrived touches nothing yet; the event's arrival will),
-3. recounts those site-months completely over the accumulated state with the
-   batch cube, and
-4. writes a new cube snapshot: the previous snapshot without those
-   site-months, plus the recount.
-
-Recounting whole site-months makes the result independent of arrival order,
-lateness and exact copies: after both streams are consumed, the snapshot
+single ``foreachBatch`` owns the state, which is kept by month of the specimen.
+Each micro-batch:
+
+1. finds the months of its events, and those of its value rows by their events;
+   values whose event has not arrived yet wait for it in a holding area,
+2. adds its rows to those months, and writes each anew as a whole,
+3. recounts these months with the batch cube, and merges them into the aggregate
+   table.
+
+A manifest names the folder that holds each month now, so a batch reads and writes only
+the months that it touches; of all others it reads event ids, to place late values.
+Recounting whole months makes the result independent of arrival order,
+lateness and exact copies: after both streams are consumed, the cube
 equals the batch report over the same rows.  Nothing is dropped for lateness,
 so no watermark is used.
 
@@ -29,15 +29,15 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labcube.config import DEFAULT_CONFIG, Config
-from labcube.functions.dates import month_end, month_start
-from labcube.operators.cube import CubeSpec, attach_periods, cell_counts, periods_for
-from labcube.operators import publishing as pub
-from labcube.operators.sizing import bounded_broadcast, released_lookups
-from labcube.plans.incremental import SITE_MONTH, events_in, scope_to_events
+from labcube.operators.cube import CubeSpec, month_counts, period_lookup, with_periods
+from labcube.operators.sizing import counted_broadcast, released_lookups
+from labcube.plans.incremental import left_by, merge_months
 from labcube.plans.publish import RunFolder, committed_attempts
 from labcube.plans.reports import RESULT_WARD, SAMPLE_WARD
 from labcube.session import location_key, run_timestamp, work_dir
@@ -58,6 +58,13 @@ def arrivals(events: DataFrame, values: DataFrame) -> DataFrame:
     return ev.unionByName(va)
 
 
+# The tables that are kept by month.
+PARTS = {"events": SCHEMAS["programstageinstance"], "values": SCHEMAS["trackedentitydatavalue"], "cube": COUNTS_SCHEMA}
+MANIFEST_SCHEMA = "part STRING, of STRING, folder STRING"
+# Stands for the month of events without a date.
+UNDATED = "undated"
+
+
 class CubeState:
     """Committed micro-batches of a maintained cube."""
 
@@ -68,23 +75,46 @@ class CubeState:
     def batch_folder(self, batch_id: int) -> RunFolder:
         return RunFolder(self.spark, os.path.join(self.root, f"batch={batch_id:012d}"))
 
-    def committed(self, upto: int | None = None) -> list[str]:
+    def committed(self) -> list[str]:
         """Attempt folders of committed batches, oldest first."""
-        found = committed_attempts(self.spark, os.path.join(self.root, "batch=*"))
-        return [a for a in found if upto is None or int(os.path.dirname(a).rsplit("batch=", 1)[1]) < upto]
+        return committed_attempts(self.spark, os.path.join(self.root, "batch=*"))
 
     def read(self, attempts: list[str], part: str, schema) -> DataFrame:
         if not attempts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[os.path.join(a, part) for a in attempts])
 
-    def latest_datavalue(self) -> DataFrame:
+    def manifest(self, attempt: str | None) -> dict[tuple[str, str], str]:
+        """The folder of each part and month after a batch: one entry per month of history."""
+        if attempt is None:
+            return {}
+        found = self.spark.read.json(os.path.join(attempt, "manifest"), schema=MANIFEST_SCHEMA).collect()
+        return {(r["part"], r["of"]): r["folder"] for r in found}
+
+    def months(self, manifest: dict[tuple[str, str], str], part: str, only: set[str] | None = None) -> DataFrame:
+        """The rows of a part in all months, or in some."""
+        folders = [f for (p, of), f in manifest.items() if p == part and (only is None or of in only)]
+        return self.read(folders, "", PARTS[part])
+
+    def write(self, rows: DataFrame, attempt: str, part: str) -> dict[tuple[str, str], str]:
+        """Writes rows by their month ``of``; returns the manifest's entries for them."""
+        path = os.path.join(attempt, part)
+        rows.hint("rebalance", "of").write.partitionBy("of").parquet(path)
+        written = self.spark.read.schema(T.StructType([*PARTS[part].fields, T.StructField("of", T.StringType())])).parquet(path)
+        return {(part, r["of"]): os.path.join(path, f"of={r['of']}") for r in written.select("of").distinct().collect()}
+
+    def latest_datavalue(self, metadata: Tables) -> DataFrame:
         """The aggregate table with all cells published so far."""
-        return self.read(self.committed()[-1:], "datavalue", SCHEMAS["datavalue"])
+        done = self.committed()
+        return left_by(metadata, RunFolder(self.spark, os.path.join(done[-1], "published")).committed()).datavalue if done else metadata.datavalue
 
     def latest_cube(self) -> DataFrame:
         done = self.committed()
-        return self.read(done[-1:], "cube", COUNTS_SCHEMA)
+        return self.months(self.manifest(done[-1] if done else None), "cube")
+
+
+def month_of(startdate: Column) -> Column:
+    return F.coalesce(F.date_format(startdate, "yyyyMM"), F.lit(UNDATED)).alias("of")
 
 
 def process_batch(batch: DataFrame, batch_id: int, state: CubeState, metadata: Tables, spec: CubeSpec,
@@ -92,53 +122,44 @@ def process_batch(batch: DataFrame, batch_id: int, state: CubeState, metadata: T
     folder = state.batch_folder(batch_id)
     if folder.committed():
         return
-    earlier = state.committed(upto=batch_id)
-    attempt = folder.new_attempt()
-    batch.filter(F.col("kind") == "event").select("event.*").write.parquet(os.path.join(attempt, "events"))
-    batch.filter(F.col("kind") == "value").select("row.*").write.parquet(os.path.join(attempt, "values"))
-    now = earlier + [attempt]
-    all_events = state.read(now, "events", SCHEMAS["programstageinstance"])
-    all_values = state.read(now, "values", SCHEMAS["trackedentitydatavalue"])
-    new_events = state.read([attempt], "events", SCHEMAS["programstageinstance"])
-    new_values = state.read([attempt], "values", SCHEMAS["trackedentitydatavalue"])
-
-    def site_months(df: DataFrame) -> DataFrame:
-        return df.select(
-            F.col("organisationunitid").alias("sourceid"),
-            month_start("executiondate").alias("startdate"),
-            month_end("executiondate").alias("enddate"),
-        )
-
-    valued = all_events.join(new_values.select("programstageinstanceid").distinct(), "programstageinstanceid",
-                             "left_semi")
-    touched = site_months(new_events).unionByName(site_months(valued)).distinct()
-    tables = metadata.replace(programstageinstance=all_events, trackedentitydatavalue=all_values)
-    scoped = scope_to_events(tables, events_in(tables, touched, cfg), cfg)
-    recount = cell_counts(scoped, cfg, spec)
-    previous = state.read(earlier[-1:], "cube", COUNTS_SCHEMA)
-    t = bounded_broadcast(touched.select(*[F.col(c).alias(f"_t_{c}") for c in SITE_MONTH]), cfg.max_broadcast_rows)
-    keep_cond = reduce(lambda a, b: a & b, [previous[c].eqNullSafe(t[f"_t_{c}"]) for c in SITE_MONTH])
-    kept = previous.join(t, keep_cond, "left_anti")
-    kept.unionByName(recount).write.parquet(os.path.join(attempt, "cube"))
-    publish_cells(state.read([attempt], "cube", COUNTS_SCHEMA).join(t, reduce(lambda a, b: a & b, [
-        F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in SITE_MONTH]), "left_semi"), state, earlier, attempt, metadata, cfg)
+    before = (state.batch_folder(batch_id - 1).committed() or next(reversed(state.committed()), None)) if batch_id else None
+    manifest, attempt = state.manifest(before), folder.new_attempt()
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    events = batch.filter(F.col("kind") == "event").select("event.*")
+    events = events.select("*", month_of(F.col("executiondate")))
+    values = batch.filter(F.col("kind") == "value").select("row.*").unionByName(
+        state.read([before] if before else [], "waiting", SCHEMAS["trackedentitydatavalue"]))
+
+    event = "programstageinstanceid"
+    ids = counted_broadcast(values.select(event).distinct(), cfg.max_broadcast_rows)
+    stored = state.months(manifest, "events").select(event, month_of(F.col("executiondate")))
+    months = events.select(event, "of").unionByName(stored).join(ids, event, "left_semi").dropDuplicates([event])
+    found = values.join(counted_broadcast(months, cfg.max_broadcast_rows), event, "left").persist(StorageLevel.MEMORY_AND_DISK)
+    found.filter(F.col("of").isNull()).drop("of").write.parquet(os.path.join(attempt, "waiting"))
+    placed = found.filter(F.col("of").isNotNull())
+
+    # One row per month of history at most.
+    touched = {r["of"] for r in events.select("of").union(placed.select("of")).distinct().collect()}
+    after = {k: f for k, f in manifest.items() if k[1] not in touched}
+    earlier_events = state.months(manifest, "events", touched)
+    after |= state.write(earlier_events.select("*", month_of(F.col("executiondate"))).unionByName(events), attempt, "events")
+    earlier_values = [state.read([f], "", PARTS["values"]).withColumn("of", F.lit(of)) for (p, of), f in manifest.items() if p == "values" and of in touched]
+    after |= state.write(reduce(DataFrame.unionByName, earlier_values, placed), attempt, "values")
+    found.unpersist()
+    batch.unpersist()
+
+    tables = metadata.replace(programstageinstance=state.months(after, "events", touched), trackedentitydatavalue=state.months(after, "values", touched))
+    counts = month_counts(tables, cfg, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    after |= state.write(with_periods(counts, period_lookup(metadata, cfg)).select("*", month_of(F.col("startdate"))), attempt, "cube")
+    published = RunFolder(state.spark, os.path.join(before, "published")).committed() if before else None
+    if published:
+        left = left_by(metadata, published)
+        metadata = metadata.replace(period=left.period, datavalue=left.datavalue)
+    merge_months(metadata, counts, os.path.join(attempt, "published"), cfg, run_timestamp(state.spark), published)
+    state.spark.createDataFrame([(*k, f) for k, f in after.items()], MANIFEST_SCHEMA).coalesce(1).write.json(os.path.join(attempt, "manifest"))
     folder.commit(attempt)
 
 
-def publish_cells(cells: DataFrame, state: CubeState, earlier: list[str], attempt: str, metadata: Tables, cfg: Config) -> None:
-    """Merges the recounted cells into the aggregate table as the batch before left it."""
-    if earlier:
-        metadata = metadata.replace(period=state.read(earlier[-1:], "period", SCHEMAS["period"]),
-                                    datavalue=state.read(earlier[-1:], "datavalue", SCHEMAS["datavalue"]))
-    monthly = attach_periods(cells.drop("periodid").distinct(), periods_for(metadata, cfg, monthly_only=True))
-    run_ts = run_timestamp(state.spark)
-    cfg = pub.with_publishing_tag(cfg, metadata.datavalue)
-    staged = pub.stage_data_values(monthly, cfg, run_ts)
-    pub.extend_periods(metadata.period, metadata.periodtype, pub.missing_periods(staged), cfg).write.parquet(os.path.join(attempt, "period"))
-    resolved = pub.resolve_staged(staged, state.read([attempt], "period", SCHEMAS["period"]), metadata.periodtype, cfg)
-    pub.upsert_data_values(metadata.datavalue, resolved, cfg, run_ts).write.parquet(os.path.join(attempt, "datavalue"))
-
-
 def maintain_cube(
     spark: SparkSession,
     events: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from labcube.config import DEFAULT_CONFIG, Config
 from labcube.operators.sizing import bounded_broadcast
-from labcube.session import location_key, work_dir
+from labcube.session import location_key, state_on_disk, work_dir
 from labcube.sources.ingest import VALUE_ISSUE_SCHEMA
 from labcube.sources.schemas import SCHEMAS
 from labcube.sources.tables import Tables, load_tables
@@ -62,7 +62,8 @@ def validate_stream(spark: SparkSession, values: DataFrame, tables: Tables, stat
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def validated_rows(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -5,7 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+import golden
 from conftest import multiset
+from labcube.config import DEFAULT_CONFIG
+from labcube.plans.publish import publish_report
 from labcube.plans.reports import RESULT_WARD, SAMPLE_WARD, report
 from labcube.sources.ingest import value_issues
 from labcube.sources.tables import load_tables
@@ -49,6 +54,29 @@ def test_values_before_events_and_restart(spark, sf001):
     assert multiset(again.collect()) == multiset(want.collect())
 
 
+def test_a_batch_writes_only_the_months_it_touches(spark, tmp_path):
+    t = golden.tables(spark)
+    events, values = str(tmp_path / "programstageinstance.parquet"), str(tmp_path / "trackedentitydatavalue.parquet")
+    state = CubeState(spark, str(tmp_path / "state" / "state"))
+    cfg = DEFAULT_CONFIG.with_(stored_by="reports")
+
+    def arrive(psi, tedv):
+        psi.coalesce(1).write.mode("append").parquet(events)
+        tedv.coalesce(1).write.mode("append").parquet(values)
+        streams = [table_stream(spark, str(tmp_path), n) for n in ("programstageinstance", "trackedentitydatavalue")]
+        maintain_cube(spark, *streams, t, str(tmp_path / "state"), RESULT_WARD, cfg).awaitTermination()
+        last = state.committed()[-1]
+        return {of for (_, of), f in state.manifest(last).items() if f.startswith(last)}, state.read([last], "waiting", t.trackedentitydatavalue.schema).count()
+
+    february = F.col("programstageinstanceid") == 3
+    of_february = t.trackedentitydatavalue.filter(february).count()
+    assert arrive(t.programstageinstance.filter(~february), t.trackedentitydatavalue) == ({"202001"}, of_february)
+    assert arrive(t.programstageinstance.filter(february), t.trackedentitydatavalue.limit(0)) == ({"202002"}, 0)
+    assert multiset(state.latest_cube().collect()) == multiset(report(t, "organism_sample_result_ward_counts").collect())
+    once = publish_report(t, "organism_sample_result_ward_counts", str(tmp_path / "once"), cfg)
+    assert multiset(state.latest_datavalue(t).collect()) == multiset(once.datavalue.collect())
+
+
 def test_copies_spread_over_batches_count_once(spark, sf001):
     root = tempfile.mkdtemp(prefix="labcube-stream-")
     tables = load_tables(spark, sf001)
