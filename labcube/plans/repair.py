@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labcube.config import DEFAULT_CONFIG, Config
 from labcube.functions.codes import non_blank
@@ -84,5 +85,5 @@ def repair_coded_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value table with misspelt codes repaired, so that the reports count their events."""
     run = work_dir(spark, "repaired", f"source={location_key(data_dir)}-{input_fingerprint(spark, data_dir, INPUTS)}")
     folder = write_repaired(load_tables(spark, data_dir), run)
-    schema = SCHEMAS["trackedentitydatavalue"].add("original_value", "string")
+    schema = T.StructType([*SCHEMAS["trackedentitydatavalue"].fields, T.StructField("original_value", T.StringType())])
     return spark.read.schema(schema).parquet(os.path.join(folder, "trackedentitydatavalue.parquet"))

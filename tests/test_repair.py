@@ -54,3 +54,6 @@ def test_stored_values_match_a_plain_version(spark, odd):
     found = repair.repair_coded_values(spark, odd).collect()
     assert sorted((r[0], r[1], *map(str, r[2:])) for r in found) == want
     assert 0 < sum(r["value"] != r["original_value"] for r in found) < len(found) / 2
+    # A second call reads the table written by the first, and the stored table keeps its own columns.
+    assert repair.repair_coded_values(spark, odd).count() == len(found)
+    assert "original_value" not in load_tables(spark, odd).trackedentitydatavalue.columns
