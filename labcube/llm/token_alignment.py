@@ -32,8 +32,8 @@ from labcube.llm.common import read_table, saved
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # A unit begins with a space and goes on over further spaces only where white space stands before them.
-UNIT = re.compile(r" [^ ]*(?:(?<=[\s᠎]) [^ ]*)*")
-ENDS_OPEN = re.compile(r"[\s᠎]\Z").search
+UNIT = re.compile(r" [^ ]*(?:(?<=[\s\u180e]) [^ ]*)*")
+ENDS_OPEN = re.compile(r"[\s\u180e]\Z").search
 # Units that are encoded together.
 PACK = 200
 # A process forgets its units beyond this many characters or units; texts are cut about this many characters at a time.
