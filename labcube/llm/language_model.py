@@ -166,9 +166,8 @@ def train(counts: np.ndarray, seed: int = 3) -> Model:
         step(2, slice(None), np.stack([(to_state * context[a]).sum(0), (to_state * context[b]).sum(0)]))
 
     first, second = context * place[0], context * place[1]
-    before = np.zeros((CLASSES, SIZE))
-    np.add.at(before, counts[:, 1], first[counts[:, 0]] * counts[:, 3:])
-    before /= np.bincount(counts[:, 1], counts[:, 3], CLASSES).clip(1)[:, None]
+    pairs = np.bincount(counts[:, 1] * CLASSES + counts[:, 0], counts[:, 3], CLASSES**2).reshape(CLASSES, CLASSES)
+    before = pairs @ first / pairs.sum(1, keepdims=True).clip(1)
     return Model(*(x.astype(np.float32) for x in (first, second, output, bias, noise, before)), np.empty((0, SIZE), np.float32))
 
 
