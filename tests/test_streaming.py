@@ -114,3 +114,18 @@ def test_quarantine_stream_equals_batch_load(spark, sf001):
     got = validated_rows(spark, state_dir)
     want = value_issues(tables.trackedentitydatavalue, tables.programstageinstance, tables.dataelement)
     assert multiset(got.collect()) == multiset(want.collect())
+
+
+def test_quarantine_keeps_no_state_of_single_rows_and_no_copy_with_nulls(spark, tmp_path):
+    t = golden.tables(spark)
+    values = str(tmp_path / "trackedentitydatavalue.parquet")
+    # Made up for the test: a row without a value or an author, and one that was entered later.
+    row = "programstageinstanceid, dataelementid, CAST(NULL AS STRING) value, created + INTERVAL {} DAY created, CAST(NULL AS STRING) storedby"
+    odd = t.trackedentitydatavalue.limit(1).cache()
+    first, later = (odd.selectExpr(*row.format(days).split(", ")) for days in (0, 9))
+    for arriving in (t.trackedentitydatavalue.unionByName(first), first.unionByName(later), later.unionByName(odd)):
+        arriving.coalesce(1).write.mode("append").parquet(values)
+        validate_stream(spark, table_stream(spark, str(tmp_path), "trackedentitydatavalue"), t, str(tmp_path / "state")).awaitTermination()
+    want = value_issues(t.trackedentitydatavalue.unionByName(first).unionByName(later), t.programstageinstance, t.dataelement)
+    assert multiset(validated_rows(spark, str(tmp_path / "state")).collect()) == multiset(want.collect())
+    assert not (tmp_path / "state" / "checkpoint" / "state").exists()
