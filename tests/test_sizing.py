@@ -13,6 +13,7 @@ from labcube.plans import analytics
 
 JOBS = {
     "antibiotic panel": analytics.antibiotic_panel,
+    "values of a group": lambda t: eav.event_values_by_group(t, DEFAULT_CONFIG.antibiotic_group_uid),
 }
 
 
