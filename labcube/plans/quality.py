@@ -29,7 +29,7 @@ from labcube.operators.cube import (
     cube_cells,
     mapped_values,
 )
-from labcube.operators.sizing import bounded_broadcast_all, counted_broadcast
+from labcube.operators.sizing import bounded_broadcast_all, counted_broadcast, dealt
 from labcube.plans.reports import RESULT_WARD
 from labcube.sources.schemas import DATAVALUE_KEY
 from labcube.sources.tables import Tables, load_tables
@@ -94,7 +94,7 @@ def value_conflicts(tables: Tables) -> DataFrame:
     """(event, field) pairs holding two or more distinct non-NULL values."""
     tedv = tables.trackedentitydatavalue.select(*eav.VALUE_KEY).filter(F.col("value").isNotNull())
     events = tables.programstageinstance.select("programstageinstanceid")
-    distinct = tedv.join(events, "programstageinstanceid", "left_semi").distinct()
+    distinct = dealt(tables, tedv).join(dealt(tables, events), "programstageinstanceid", "left_semi").distinct()
     return (
         distinct.groupBy("programstageinstanceid", "dataelementid")
         .agg(F.sort_array(F.collect_list("value")).alias("values"), F.count(F.lit(1)).alias("n_values"))

@@ -9,11 +9,12 @@ import pytest
 import golden
 from labcube.config import DEFAULT_CONFIG
 from labcube.operators import eav, sizing
-from labcube.plans import analytics
+from labcube.plans import analytics, quality
 
 JOBS = {
     "antibiotic panel": analytics.antibiotic_panel,
     "values of a group": lambda t: eav.event_values_by_group(t, DEFAULT_CONFIG.antibiotic_group_uid),
+    "value conflicts": quality.value_conflicts,
 }
 
 
