@@ -106,7 +106,7 @@ def orphan_values(tables: Tables) -> DataFrame:
     """Value rows pointing at missing events, per field: rows and distinct missing events."""
     tedv = tables.trackedentitydatavalue.select("programstageinstanceid", "dataelementid")
     events = tables.programstageinstance.select("programstageinstanceid")
-    orphans = tedv.join(events, "programstageinstanceid", "left_anti")
+    orphans = dealt(tables, tedv).join(dealt(tables, events), "programstageinstanceid", "left_anti")
     per_event = orphans.groupBy("dataelementid", "programstageinstanceid").agg(F.count(F.lit(1)).alias("n"))
     return per_event.groupBy("dataelementid").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("events")

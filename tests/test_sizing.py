@@ -15,6 +15,7 @@ JOBS = {
     "antibiotic panel": analytics.antibiotic_panel,
     "values of a group": lambda t: eav.event_values_by_group(t, DEFAULT_CONFIG.antibiotic_group_uid),
     "value conflicts": quality.value_conflicts,
+    "orphan values": quality.orphan_values,
 }
 
 
