@@ -16,6 +16,7 @@ JOBS = {
     "values of a group": lambda t: eav.event_values_by_group(t, DEFAULT_CONFIG.antibiotic_group_uid),
     "value conflicts": quality.value_conflicts,
     "orphan values": quality.orphan_values,
+    "resistance shares": analytics.resistance,
 }
 
 
