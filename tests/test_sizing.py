@@ -8,14 +8,15 @@ import pytest
 
 import golden
 from labcube.config import DEFAULT_CONFIG
-from labcube.operators import eav, sizing
-from labcube.plans import analytics, quality
+from labcube.operators import cube, eav, sizing
+from labcube.plans import analytics, quality, reports
 
 JOBS = {
     "antibiotic panel": analytics.antibiotic_panel,
     "values of a group": lambda t: eav.event_values_by_group(t, DEFAULT_CONFIG.antibiotic_group_uid),
     "value conflicts": quality.value_conflicts,
     "orphan values": quality.orphan_values,
+    "counts by code": lambda t: cube.month_counts(t, DEFAULT_CONFIG, reports.REPORT_SPECS["organism_sample_result_counts_by_code"]),
     "resistance shares": analytics.resistance,
 }
 
