@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labcube.config import DEFAULT_CONFIG, Config
 from labcube.operators import eav
-from labcube.operators.sizing import bounded_broadcast
+from labcube.operators.sizing import bounded_broadcast, dealt
 from labcube.plans.isolates import RESULTS, antibiotic_results, first_isolates
 from labcube.sources.tables import Tables, load_tables
 
@@ -40,7 +40,7 @@ def coverage(tables: Tables, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """
     result = F.struct("antibiotic", (F.col("level") == RESULTS.index("Susceptible") + 1).alias("susceptible"))
     panels = antibiotic_results(tables, cfg).groupBy("programstageinstanceid").agg(F.sort_array(F.collect_list(result)).alias("panel"))
-    isolates = first_isolates(tables, cfg).groupBy("programstageinstanceid").agg(F.count(F.lit(1)).alias("isolates"))
+    isolates = dealt(tables, first_isolates(tables, cfg)).groupBy("programstageinstanceid").agg(F.count(F.lit(1)).alias("isolates"))
     alike = (
         isolates.join(panels, "programstageinstanceid")
         .join(known_values(tables, eav.fields_by_uid(tables, cfg.sample_uid), "sample", cfg), "programstageinstanceid")

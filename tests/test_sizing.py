@@ -9,7 +9,7 @@ import pytest
 import golden
 from labcube.config import DEFAULT_CONFIG
 from labcube.operators import cube, eav, sizing
-from labcube.plans import analytics, quality, reports
+from labcube.plans import analytics, quality, reports, treatment
 
 JOBS = {
     "antibiotic panel": analytics.antibiotic_panel,
@@ -18,6 +18,7 @@ JOBS = {
     "orphan values": quality.orphan_values,
     "counts by code": lambda t: cube.month_counts(t, DEFAULT_CONFIG, reports.REPORT_SPECS["organism_sample_result_counts_by_code"]),
     "resistance shares": analytics.resistance,
+    "treatment coverage": treatment.coverage,
 }
 
 
