@@ -93,8 +93,7 @@ def dangling_references(tables: Tables) -> DataFrame:
 def value_conflicts(tables: Tables) -> DataFrame:
     """(event, field) pairs holding two or more distinct non-NULL values."""
     tedv = tables.trackedentitydatavalue.select(*eav.VALUE_KEY).filter(F.col("value").isNotNull())
-    events = tables.programstageinstance.select("programstageinstanceid")
-    distinct = dealt(tables, tedv).join(dealt(tables, events), "programstageinstanceid", "left_semi").distinct()
+    distinct = eav.of_events(tables, tedv, tables.programstageinstance).distinct()
     return (
         distinct.groupBy("programstageinstanceid", "dataelementid")
         .agg(F.sort_array(F.collect_list("value")).alias("values"), F.count(F.lit(1)).alias("n_values"))
