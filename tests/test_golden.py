@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -335,3 +336,15 @@ def test_backfill_fails_on_month_with_two_monthly_periods(spark):
     with pytest.raises(RepeatedStagedKey):
         incremental.backfill(t, run_dir, CONFIG, golden.RUN_TS)
     assert not os.path.exists(run_dir)
+
+
+def test_backfill_writes_months_at_the_same_time(spark, t, monkeypatch):
+    both, commit = threading.Barrier(2, timeout=120), publish.RunFolder.commit
+
+    def together(folder, attempt, skipped=0):
+        if "month=" in folder.path:
+            both.wait()
+        commit(folder, attempt, skipped)
+
+    monkeypatch.setattr(publish.RunFolder, "commit", together)
+    assert incremental.backfill(t, _run_dir(), CONFIG, golden.RUN_TS).merge.filter("action = 'insert'").select("periodid").distinct().count() == 2
