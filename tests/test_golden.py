@@ -236,6 +236,14 @@ def test_incremental_recount_matches_full_report_on_touched_months(spark, t):
     assert incremental.recount(t, datetime(2030, 1, 1)).count() == 0
 
 
+def test_many_touched_events_leave_values_where_they_are(spark, t):
+    events = t.programstageinstance.filter("programstageinstanceid <= 2")
+    few, many = (incremental.scope_to_events(t, events, CONFIG.with_(max_broadcast_rows=n)) for n in (2, 1))
+    assert few.trackedentitydatavalue.count() < t.trackedentitydatavalue.count()
+    assert many.trackedentitydatavalue is t.trackedentitydatavalue
+    assert cells(reports.result_ward_counts(few, CONFIG)) == cells(reports.result_ward_counts(many, CONFIG))
+
+
 def test_incremental_publish_records_cutoff(spark, t):
     state = _run_dir()
     out, _ = incremental.incremental_publish(t, state, CONFIG, golden.RUN_TS, since=datetime(2020, 1, 1))
