@@ -7,9 +7,11 @@ from datetime import date, datetime
 import pytest
 
 import golden
+from labcube.config import DEFAULT_CONFIG
+from labcube.operators import publishing as pub
 from labcube.plans import incremental, publish
 from labcube.sources import ingest
-from labcube.sources.schemas import SCHEMAS
+from labcube.sources.schemas import COUNTS_SCHEMA, SCHEMAS
 
 # The flagship report of the seven events: 621 twice and 623 once in January, 624 once in February.
 STORED = [
@@ -56,6 +58,28 @@ def test_what_the_merge_changes(spark, folder):
     assert diff == [(621, "update", "2", "2"), (623, "update", "5", "1"), (624, "insert", "none", "1")]
 
 
+def counted(spark, *months):
+    """One count for each given month, at one site and in one cell."""
+    rows = [(11, 70, *month, None, 621, 2) for month in months]
+    return pub.stage_data_values(spark.createDataFrame(rows, COUNTS_SCHEMA), DEFAULT_CONFIG.with_(stored_by="reports"), golden.RUN_TS)
+
+
+def test_staged_rows_are_compared_where_they_were_counted(spark, capsys):
+    t = golden.tables(spark)
+    staged = counted(spark, JAN).repartition(3, "sourceid", "startdate", "dataelementid")
+    resolved = pub.resolve_staged(staged, t.period, t.periodtype, DEFAULT_CONFIG)
+    pub.repeated_keys(resolved, by_month=True).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_repeated_keys_are_found_by_month_and_by_period(spark):
+    t = golden.tables(spark)
+    for by_month in (False, True):
+        pub.assert_unique_keys(pub.resolve_staged(counted(spark, JAN), t.period, t.periodtype, DEFAULT_CONFIG), by_month)
+        with pytest.raises(pub.RepeatedStagedKey):
+            pub.assert_unique_keys(pub.resolve_staged(counted(spark, JAN, JAN), t.period, t.periodtype, DEFAULT_CONFIG), by_month)
+
+
 def test_stored_counts_against_a_recount(spark, folder):
     assert found(publish.stale_data_values(spark, folder), "dataelementid", "categoryoptioncomboid", "value") == [(11, 622, "4")]
     assert found(publish.reconcile_published_counts(spark, folder), "categoryoptioncomboid", "status") == [
