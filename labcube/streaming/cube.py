@@ -7,7 +7,7 @@ Each micro-batch:
 
 1. finds the months of its events, and those of its value rows by their events;
    values whose event has not arrived yet wait for it in a holding area,
-2. adds its rows to those months, and writes each anew as a whole,
+2. writes its rows by month, and months that had rows before anew, each as a whole,
 3. recounts these months with the batch cube, and merges them into the aggregate
    table.
 
@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from labcube.config import DEFAULT_CONFIG, Config
 from labcube.operators.cube import CubeSpec, month_counts, period_lookup, with_periods
+from labcube.operators.eav import VALUE_KEY
 from labcube.operators.sizing import counted_broadcast, released_lookups
 from labcube.plans.incremental import left_by, merge_months
 from labcube.plans.publish import RunFolder, committed_attempts
@@ -46,23 +47,26 @@ from labcube.sources.tables import Tables, load_tables
 from labcube.streaming.sources import table_stream
 
 EVENT_COLS = [f.name for f in SCHEMAS["programstageinstance"].fields]
-VALUE_COLS = [f.name for f in SCHEMAS["trackedentitydatavalue"].fields]
+# What the cube counts of a value row; when and by whom it was entered isn't kept.
+VALUE_SCHEMA = T.StructType([SCHEMAS["trackedentitydatavalue"][c] for c in VALUE_KEY])
 
 
 def arrivals(events: DataFrame, values: DataFrame) -> DataFrame:
     """One stream of both kinds of rows, tagged with their kind."""
     ev = events.select(F.lit("event").alias("kind"), F.struct(*EVENT_COLS).alias("event"),
-                       F.lit(None).cast(SCHEMAS["trackedentitydatavalue"]).alias("row"))
+                       F.lit(None).cast(VALUE_SCHEMA).alias("row"))
     va = values.select(F.lit("value").alias("kind"), F.lit(None).cast(SCHEMAS["programstageinstance"]).alias("event"),
-                       F.struct(*VALUE_COLS).alias("row"))
+                       F.struct(*VALUE_KEY).alias("row"))
     return ev.unionByName(va)
 
 
 # The tables that are kept by month.
-PARTS = {"events": SCHEMAS["programstageinstance"], "values": SCHEMAS["trackedentitydatavalue"], "cube": COUNTS_SCHEMA}
+PARTS = {"events": SCHEMAS["programstageinstance"], "values": VALUE_SCHEMA, "cube": COUNTS_SCHEMA}
 MANIFEST_SCHEMA = "part STRING, of STRING, folder STRING"
 # Stands for the month of events without a date.
 UNDATED = "undated"
+# Stands for the month of values whose event has not arrived.
+WAITING = "waiting"
 
 
 class CubeState:
@@ -96,9 +100,9 @@ class CubeState:
         folders = [f for (p, of), f in manifest.items() if p == part and (only is None or of in only)]
         return self.read(folders, "", PARTS[part])
 
-    def write(self, rows: DataFrame, attempt: str, part: str) -> dict[tuple[str, str], str]:
+    def write(self, rows: DataFrame, attempt: str, part: str, folder: str | None = None) -> dict[tuple[str, str], str]:
         """Writes rows by their month ``of``; returns the manifest's entries for them."""
-        path = os.path.join(attempt, part)
+        path = os.path.join(attempt, folder or part)
         rows.hint("rebalance", "of").write.partitionBy("of").parquet(path)
         written = self.spark.read.schema(T.StructType([*PARTS[part].fields, T.StructField("of", T.StringType())])).parquet(path)
         return {(part, r["of"]): os.path.join(path, f"of={r['of']}") for r in written.select("of").distinct().collect()}
@@ -128,26 +132,34 @@ def process_batch(batch: DataFrame, batch_id: int, state: CubeState, metadata: T
     events = batch.filter(F.col("kind") == "event").select("event.*")
     events = events.select("*", month_of(F.col("executiondate")))
     values = batch.filter(F.col("kind") == "value").select("row.*").unionByName(
-        state.read([before] if before else [], "waiting", SCHEMAS["trackedentitydatavalue"]))
+        state.read([before] if before else [], "waiting", VALUE_SCHEMA))
 
     event = "programstageinstanceid"
-    ids = counted_broadcast(values.select(event).distinct(), cfg.max_broadcast_rows)
-    stored = state.months(manifest, "events").select(event, month_of(F.col("executiondate")))
-    months = events.select(event, "of").unionByName(stored).join(ids, event, "left_semi").dropDuplicates([event])
-    found = values.join(counted_broadcast(months, cfg.max_broadcast_rows), event, "left").persist(StorageLevel.MEMORY_AND_DISK)
-    found.filter(F.col("of").isNull()).drop("of").write.parquet(os.path.join(attempt, "waiting"))
-    placed = found.filter(F.col("of").isNotNull())
-
-    # One row per month of history at most.
-    touched = {r["of"] for r in events.select("of").union(placed.select("of")).distinct().collect()}
-    after = {k: f for k, f in manifest.items() if k[1] not in touched}
-    earlier_events = state.months(manifest, "events", touched)
-    after |= state.write(earlier_events.select("*", month_of(F.col("executiondate"))).unionByName(events), attempt, "events")
-    earlier_values = [state.read([f], "", PARTS["values"]).withColumn("of", F.lit(of)) for (p, of), f in manifest.items() if p == "values" and of in touched]
-    after |= state.write(reduce(DataFrame.unionByName, earlier_values, placed), attempt, "values")
-    found.unpersist()
+    months = events.select(event, "of")
+    if manifest:
+        stored = state.months(manifest, "events").select(event, month_of(F.col("executiondate")))
+        if values.count() <= cfg.max_broadcast_rows:
+            stored = stored.join(F.broadcast(values.select(event)), event, "left_semi")
+        months = months.unionByName(stored)
+    months = counted_broadcast(months.dropDuplicates([event]), cfg.max_broadcast_rows)
+    # Each value row is moved to its month once; what else is asked of the rows is read from there.
+    placed = values.join(months, event, "left").withColumn("of", F.coalesce("of", F.lit(WAITING)))
+    arrived = state.write(placed, attempt, "values", "arrived-values")
+    waiting = arrived.pop(("values", WAITING), None)
+    state.read([waiting] if waiting else [], "", PARTS["values"]).write.parquet(os.path.join(attempt, "waiting"))
+    arrived |= state.write(events, attempt, "events", "arrived-events")
     batch.unpersist()
 
+    touched = {of for _, of in arrived}
+    after = {**manifest, **arrived}
+    for part in ("events", "values"):
+        # Months that had rows are written anew, each as a whole.
+        known = [(of, f) for (p, of), f in [*manifest.items(), *arrived.items()] if p == part and (part, of) in manifest and (part, of) in arrived]
+        if known:
+            rows = [state.read([f], "", PARTS[part]).withColumn("of", F.lit(of)) for of, f in known]
+            after |= state.write(reduce(DataFrame.unionByName, rows), attempt, part)
+    after = {k: f for k, f in after.items() if k[0] != "cube" or k[1] not in touched}
+
     tables = metadata.replace(programstageinstance=state.months(after, "events", touched), trackedentitydatavalue=state.months(after, "values", touched))
     counts = month_counts(tables, cfg, spec).persist(StorageLevel.MEMORY_AND_DISK)
     after |= state.write(with_periods(counts, period_lookup(metadata, cfg)).select("*", month_of(F.col("startdate"))), attempt, "cube")

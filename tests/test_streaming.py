@@ -77,6 +77,17 @@ def test_a_batch_writes_only_the_months_it_touches(spark, tmp_path):
     assert multiset(state.latest_datavalue(t).collect()) == multiset(once.datavalue.collect())
 
 
+def test_a_value_row_is_moved_once_and_only_with_what_is_counted(spark, tmp_path, monkeypatch):
+    t = golden.tables(spark)
+    for name in ("programstageinstance", "trackedentitydatavalue"):
+        t[name].write.parquet(str(tmp_path / f"{name}.parquet"))
+    written, write = [], CubeState.write
+    monkeypatch.setattr(CubeState, "write", lambda self, rows, attempt, part, *more: written.append((part, rows.columns)) or write(self, rows, attempt, part, *more))
+    streams = [table_stream(spark, str(tmp_path), n) for n in ("programstageinstance", "trackedentitydatavalue")]
+    maintain_cube(spark, *streams, t, str(tmp_path / "state"), RESULT_WARD, DEFAULT_CONFIG.with_(stored_by="reports")).awaitTermination()
+    assert [columns for part, columns in written if part == "values"] == [["programstageinstanceid", "dataelementid", "value", "of"]]
+
+
 def test_copies_spread_over_batches_count_once(spark, sf001):
     root = tempfile.mkdtemp(prefix="labcube-stream-")
     tables = load_tables(spark, sf001)
